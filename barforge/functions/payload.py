@@ -41,7 +41,7 @@ EMPTY_SERIES = "empty_series"
 REASONS = [FETCH_FAILED, MALFORMED_JSON, MISSING_META, MISSING_SERIES, EMPTY_SERIES]
 
 # Bar times are wall-clock text: a minute bar "yyyy-MM-dd HH:mm:ss" or a daily bar "yyyy-MM-dd".
-_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
 
 def top_level(payload: Column) -> Column:

@@ -76,10 +76,10 @@ def invalid_reasons() -> Column:
 
 def with_validity(df):
     """Adds ``is_valid`` and ``invalid_reasons``; keeps every row."""
-    reasons = invalid_reasons()
-    flagged = df.withColumn("_reasons", reasons)
-    return flagged.withColumn("is_valid", F.size("_reasons") == 0).withColumnRenamed(
-        "_reasons", "invalid_reasons"
+    cols = [c for c in df.columns if c not in ("is_valid", "invalid_reasons")]
+    flagged = df.select(*cols, invalid_reasons().alias("_reasons"))
+    return flagged.select(
+        *cols, (F.size("_reasons") == 0).alias("is_valid"), F.col("_reasons").alias("invalid_reasons")
     )
 
 

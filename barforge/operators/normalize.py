@@ -1,9 +1,13 @@
 """From raw quote payloads to typed bars.
 
-``parse`` reads each payload once and keeps the parsed pieces as hidden columns;
-``quarantine``, ``normalize``, ``text_rows`` and the per-payload checks all
-start from it. Work is per payload row (no shuffle): bars are built with
-higher-order functions and only then exploded.
+``parse`` reads each payload once into hidden columns: the top level, the
+metadata, the series, the default symbol and the quarantine reason. Every
+consumer then selects rows with a *generator* - ``inline`` over an array that
+is null for the rows it does not want - instead of a filter. A filter on a
+derived column would be pushed below the parsing projection and re-evaluate
+the JSON parse inside the predicate; a generator's output cannot be pushed
+through, so each payload is parsed exactly once per job. All work is per
+payload row: no shuffle.
 """
 
 from __future__ import annotations
@@ -14,11 +18,13 @@ from pyspark.sql import functions as F
 from barforge.functions import payload as P
 from barforge.schemas import BRONZE_COLUMNS
 
-_TOP, _META, _SERIES, _REASON = "_top", "_meta", "_series", "reason"
+_TOP, _META, _SERIES, _SYMBOL, _REASON = "_top", "_meta", "_series", "_symbol", "reason"
+_HIDDEN = [_TOP, _META, _SERIES, _SYMBOL]
 
 
 def parse(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Adds the parsed top level, metadata and series, and the quarantine reason."""
+    """Adds the parsed pieces (hidden columns) and ``reason``, null for usable
+    payloads."""
     pay = F.col(payload_col)
     parsed = payloads.withColumn(_TOP, P.top_level(pay))
     parsed = parsed.withColumn(_META, P.meta_map(F.col(_TOP))).withColumn(
@@ -26,29 +32,33 @@ def parse(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
     )
     return parsed.withColumn(
         _REASON, P.quarantine_reason(pay, F.col(_TOP), F.col(_META), F.col(_SERIES))
-    )
-
+    ).withColumn(_SYMBOL, P.meta_symbol(F.col(_META)))
 
-def quarantine(payloads: DataFrame, keep_payload: bool = False) -> DataFrame:
-    """Unusable payloads with the first reason that applies.
 
-    Columns: object_key, symbol, fetched_at, reason (and payload when asked,
-    so the rejected text can be stored and replayed later).
-    """
-    cols = ["object_key", "symbol", "fetched_at", _REASON]
-    if keep_payload:
-        cols.append("payload")
-    return parse(payloads).filter(F.col(_REASON).isNotNull()).select(*cols)
+def is_usable() -> Column:
+    return F.col(_REASON).isNull()
 
 
-def usable(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col(_REASON).isNull())
+def only_usable(values: Column) -> Column:
+    """``values`` for usable payloads, null (no generated rows) otherwise."""
+    return F.when(is_usable(), values)
 
 
 def bars_column(batch_id: Column | None = None) -> Column:
     """Array of typed bars of a parsed payload; batch_id defaults to fetched_at."""
     bid = F.col("fetched_at") if batch_id is None else batch_id
-    return P.typed_bars(F.col(_SERIES), P.meta_symbol(F.col(_META)), bid)
+    return P.typed_bars(F.col(_SERIES), F.col(_SYMBOL), bid)
+
+
+def quarantine(payloads: DataFrame, keep_payload: bool = False) -> DataFrame:
+    """Unusable payloads with the first reason that applies.
+
+    Columns: object_key, symbol, fetched_at, reason (and payload when asked,
+    so the rejected text can be stored and replayed later).
+    """
+    fields = ["object_key", "symbol", "fetched_at", _REASON] + (["payload"] if keep_payload else [])
+    rejected = F.when(~is_usable(), F.array(F.struct(*[F.col(c) for c in fields])))
+    return parse(payloads).select(F.inline(rejected))
 
 
 def normalize(payloads: DataFrame, batch_id: Column | None = None) -> DataFrame:
@@ -56,16 +66,12 @@ def normalize(payloads: DataFrame, batch_id: Column | None = None) -> DataFrame:
 
     Overlapping or repeated payloads give repeated rows; nothing is removed.
     """
-    return (
-        usable(parse(payloads))
-        .select(F.inline(bars_column(batch_id)))
-        .select(*BRONZE_COLUMNS)
-    )
+    return parse(payloads).select(F.inline(only_usable(bars_column(batch_id)))).select(*BRONZE_COLUMNS)
 
 
-def normalize_with_source(payloads: DataFrame, keep: list[str]) -> DataFrame:
+def normalize_keeping(payloads: DataFrame, keep: list[str]) -> DataFrame:
     """``normalize`` that also carries payload columns such as object_key."""
-    return usable(parse(payloads)).select(*keep, F.inline(bars_column())).select(
+    return parse(payloads).select(*keep, F.inline(only_usable(bars_column()))).select(
         *keep, *BRONZE_COLUMNS
     )
 
@@ -76,5 +82,5 @@ def text_rows(payloads: DataFrame) -> DataFrame:
     Columns trade_timestamp, symbol, open, high, low, close, volume, all STRING,
     exactly as written in the payload (null when the field is absent).
     """
-    parsed = usable(parse(payloads))
-    return parsed.select(F.inline(P.text_bars(F.col(_SERIES), P.meta_symbol(F.col(_META)))))
+    texts = P.text_bars(F.col(_SERIES), F.col(_SYMBOL))
+    return parse(payloads).select(F.inline(only_usable(texts)))

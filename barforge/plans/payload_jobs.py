@@ -61,8 +61,10 @@ def payload_checks(with_bars: DataFrame, key: str = "object_key") -> DataFrame:
 
 def payload_check_suite(spark: SparkSession, root: str) -> DataFrame:
     """Five check rows per usable payload, keyed by object_key."""
-    parsed = normalize.usable(normalize.parse(payloads(spark, root)))
-    return payload_checks(parsed.select("object_key", normalize.bars_column().alias("_bars")))
+    parsed = normalize.parse(payloads(spark, root))
+    with_bars = parsed.select("object_key", "reason", normalize.bars_column().alias("_bars"))
+    checks = normalize.only_usable(payload_check_array(F.col("_bars")))
+    return with_bars.select("object_key", F.inline(checks))
 
 
 def csv_export(spark: SparkSession, root: str) -> DataFrame:
@@ -76,15 +78,25 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
 CSV_COLUMNS = ["trade_timestamp", "symbol", "open", "high", "low", "close", "volume"]
 
 
+# Quotes inside fields are doubled, as in RFC 4180.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+
+
 def write_csv(rows: DataFrame, path: str) -> str:
-    """Write the extract with a header line; nulls stay empty, text stays as is."""
-    rows.select(*CSV_COLUMNS).write.mode("errorifexists").option("header", True).csv(path)
+    """Write the extract with a header line into a new folder.
+
+    An absent field is written as nothing, an empty text as ``""``, so the two
+    stay distinguishable; every other value is its payload text unchanged.
+    """
+    rows.select(*CSV_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read an extract back as text; an unquoted empty field is null and a
+    quoted empty field is the empty string (no other text is read as null)."""
     schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
 
 
 def fetch_request_plan(spark: SparkSession, root: str) -> DataFrame:

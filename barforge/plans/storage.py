@@ -1,22 +1,28 @@
 """Staging and partition rewrites for Parquet layer tables.
 
 Without a transactional table format, a safe rewrite is: compute the new rows,
-cut their lineage with a reliable ``checkpoint()`` in the shared checkpoint
-folder (so a lost executor or a rewrite of the table being read cannot corrupt
-them), then overwrite only the partitions that changed with Spark's dynamic
+write them once as a staged Parquet table in the shared checkpoint folder
+(so a lost executor or a rewrite of the table being read cannot corrupt them), then overwrite only the partitions that changed with Spark's dynamic
 partition overwrite.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
+from barforge import workspace
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in a new folder under the shared
+    checkpoint root and return it read back: the rows are computed once, and
+    later steps depend on stored files instead of the lineage, so a lost
+    executor or a rewrite of the source table cannot change them."""
+    path = workspace.new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def write_partitioned(
