@@ -8,7 +8,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a TIMESTAMP_NTZ literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -26,7 +28,7 @@ def wall_clock(value: str | _dt.datetime) -> Column:
 def epoch_seconds_in_zone(ts: Column, zone: str) -> Column:
     """Epoch seconds of a wall-clock time read in ``zone`` (an IANA name)."""
     utc_wall = F.convert_timezone(F.lit(zone), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.timestamp_diff("SECOND", EPOCH, utc_wall)
+    return F.timestamp_diff("SECOND", epoch(), utc_wall)
 
 
 def day_number(dt: Column) -> Column:

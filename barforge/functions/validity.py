@@ -66,7 +66,17 @@ def rules() -> list[tuple[str, Column]]:
     ]
 
 
-REASON_NAMES = [name for name, _ in rules()]
+# Reasons in rule order.
+REASON_NAMES = [
+    "missing_timestamp",
+    "missing_symbol",
+    "bad_price",
+    "missing_volume",
+    "low_not_positive",
+    "open_out_of_range",
+    "close_out_of_range",
+    "negative_volume",
+]
 
 
 def invalid_reasons() -> Column:

@@ -3,17 +3,24 @@ the input tables. Tests run it beside the Spark jobs and compare results."""
 
 # Latest version per bar key: highest batch, then volume, close, high, low,
 # open; nulls rank lowest and NaN highest (DuckDB sorts NaN above numbers).
+# Remaining ties break on the partition text, as the Spark job does.
 LATEST_ORDER_SQL = (
     "batch_id DESC NULLS LAST, volume DESC NULLS LAST, close DESC NULLS LAST, "
     "high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST"
 )
 
 
-def latest_bars_sql(source: str) -> str:
+def latest_order_sql(columns: list[str]) -> str:
+    extra = "".join(f", {c} DESC NULLS LAST" for c in columns)
+    return LATEST_ORDER_SQL + extra
+
+
+def latest_bars_sql(source: str, tie_columns: list[str] | None = None) -> str:
     """One row per (symbol, trade_timestamp) of ``source``: the winning version."""
+    order = latest_order_sql(tie_columns or [])
     return f"""
 SELECT * EXCLUDE (_rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY symbol, trade_timestamp ORDER BY {LATEST_ORDER_SQL}) AS _rn
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_timestamp ORDER BY {order}) AS _rn
   FROM {source}
   WHERE symbol IS NOT NULL AND trade_timestamp IS NOT NULL)
 WHERE _rn = 1"""
@@ -41,9 +48,11 @@ FROM (SELECT *, {INVALID_REASONS_SQL} AS r FROM trade_bronze)"""
 
 BRONZE_DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM trade_bronze"
 
-BRONZE_DEDUP_LATEST_SQL = latest_bars_sql("trade_bronze")
+BRONZE_DEDUP_LATEST_SQL = latest_bars_sql("trade_bronze", ["partition"])
 
-BARS_AS_OF_SQL = latest_bars_sql("(SELECT * FROM trade_bronze WHERE batch_id <= 1713139200)")
+BARS_AS_OF_SQL = latest_bars_sql(
+    "(SELECT * FROM trade_bronze WHERE batch_id <= 1713139200)", ["partition"]
+)
 
 SCHEMA_EVOLVE_UNION_SQL = """
 SELECT *, NULL::VARCHAR AS source FROM trade_bronze
