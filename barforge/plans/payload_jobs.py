@@ -14,7 +14,20 @@ from barforge.sources.tables import read_input
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
-    return read_input(spark, root, "quote_payloads")
+    return spread(read_input(spark, root, "quote_payloads"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Payload text compresses about ten to one, so a small Parquet file can hold
+    a lot of JSON to parse while being read as one split by one task. Large
+    inputs already scan as many splits and pass through unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -73,8 +73,23 @@ UNION ALL SELECT object_key, 'min', 'low', min_low,
 
 PAYLOAD_DAILY_KPIS_SQL = daily_kpis_sql(silver_rows_sql(f"({PAYLOAD_NORMALIZE_SQL})"))
 
-RAW_CLEAN_PARQUET_SQL = f"""
-SELECT DISTINCT trade_timestamp, symbol, open, high, low, close, volume FROM ({PAYLOAD_NORMALIZE_SQL})
+RAW_LANDING_SQL = """
+SELECT object_key, symbol, fetched_at, payload FROM quote_payloads WHERE payload IS NOT NULL"""
+
+
+def clean_sql(payloads: str) -> str:
+    """The cleaning job's rows over the payloads of ``payloads``."""
+    normalized = PAYLOAD_NORMALIZE_SQL.replace("FROM quote_payloads", f"FROM {payloads}")
+    return f"""
+SELECT DISTINCT trade_timestamp, symbol, open, high, low, close, volume FROM ({normalized})
 WHERE trade_timestamp IS NOT NULL AND symbol IS NOT NULL AND volume IS NOT NULL
   AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high)
   AND low IS NOT NULL AND NOT isnan(low) AND close IS NOT NULL AND NOT isnan(close)"""
+
+
+RAW_CLEAN_PARQUET_SQL = clean_sql("quote_payloads")
+
+RAW_CLEAN_INCREMENTAL_SQL = f"""
+{clean_sql("(SELECT * FROM quote_payloads WHERE fetched_at <= 1713916800)")}
+UNION ALL
+{clean_sql("(SELECT * FROM quote_payloads WHERE fetched_at > 1713916800)")}"""
