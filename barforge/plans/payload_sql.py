@@ -38,8 +38,8 @@ FROM ({PARSED_PAYLOADS_SQL}) p,
      json_each(json_extract(p.payload, '$."' || json_keys(p.payload)[2] || '"')) e
 WHERE p.reason IS NULL"""
 
-PAYLOAD_NORMALIZE_SQL = f"""
-SELECT fetched_at AS batch_id, ts AS trade_timestamp, symbol_text AS symbol,
+PAYLOAD_BARS_SQL = f"""
+SELECT object_key, fetched_at AS batch_id, ts AS trade_timestamp, symbol_text AS symbol,
        TRY_CAST(open_text AS DOUBLE) AS open, TRY_CAST(high_text AS DOUBLE) AS high,
        TRY_CAST(low_text AS DOUBLE) AS low, TRY_CAST(close_text AS DOUBLE) AS close,
        CASE WHEN regexp_full_match(trim(volume_text), '[+-]?[0-9]+') THEN TRY_CAST(volume_text AS BIGINT) END
@@ -49,6 +49,15 @@ FROM (SELECT *, CASE WHEN regexp_full_match(ts_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9
                      THEN TRY_CAST(ts_text AS TIMESTAMP) END AS ts
       FROM ({PAYLOAD_ENTRIES_SQL}))"""
 
+PAYLOAD_NORMALIZE_SQL = f"""
+SELECT batch_id, trade_timestamp, symbol, open, high, low, close, volume, partition FROM ({PAYLOAD_BARS_SQL})"""
+
+# Bronze ingest appends the bars of usable payloads without a failed check: a
+# payload with any unreadable bar time appends nothing.
+BRONZE_INGEST_SQL = f"""
+SELECT batch_id, trade_timestamp, symbol, open, high, low, close, volume, partition FROM ({PAYLOAD_BARS_SQL})
+WHERE object_key NOT IN (SELECT object_key FROM ({PAYLOAD_BARS_SQL}) WHERE trade_timestamp IS NULL)"""
+
 CSV_EXPORT_SQL = f"""
 SELECT ts_text AS trade_timestamp, symbol_text AS symbol, open_text AS open, high_text AS high,
        low_text AS low, close_text AS close, volume_text AS volume

@@ -78,3 +78,14 @@ def key_filter(df: DataFrame, keys: list[str]) -> DataFrame:
     for k in keys:
         cond = cond & F.col(k).isNotNull()
     return df.filter(cond)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder has been written (its schema can be read)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
