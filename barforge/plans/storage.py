@@ -73,6 +73,27 @@ def rewrite_partitions(
     )
 
 
+MAX_PRUNING_VALUES = 10_000
+
+
+def prune_to(table: DataFrame, touched: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions listed by ``touched``.
+
+    Dynamic partition pruning does not apply when the touched list has no
+    selective filter of its own, so each partition column is first limited
+    with a static IN-list of its distinct touched values (a few dates, or up
+    to ``MAX_PRUNING_VALUES`` symbols; a longer list is skipped). The scan
+    then opens only those directories, and an exact semi join on all the
+    columns follows.
+    """
+    cond = F.lit(True)
+    for c in columns:
+        values = [r[0] for r in touched.select(c).distinct().limit(MAX_PRUNING_VALUES + 1).collect()]
+        if len(values) <= MAX_PRUNING_VALUES:
+            cond = cond & F.col(c).isin(values)
+    return table.filter(cond).join(touched.select(*columns).distinct(), columns, "left_semi")
+
+
 def key_filter(df: DataFrame, keys: list[str]) -> DataFrame:
     cond = F.lit(True)
     for k in keys:
