@@ -53,7 +53,7 @@ def ingest_payloads(
             "object_key",
             "symbol",
             "fetched_at",
-            "payload",
+            F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
             "reason",
             normalize.bars_column().alias("_bars"),
         ).withColumn("_checks", F.when(F.col("reason").isNull(), payload_check_array(F.col("_bars"))))

@@ -29,7 +29,10 @@ def write_partitioned(
     df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite"
 ) -> None:
     """Write ``df`` partitioned; rows are clustered by the partition columns
-    first so every partition is written by one task."""
+    first so every partition is written by one task as one file.
+
+    Only for tables whose partitions are bounded: a Silver symbol-day holds at
+    most one row per minute, a Gold day one row per symbol."""
     (
         df.repartition(*partition_by)
         .write.mode(mode)

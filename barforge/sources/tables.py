@@ -35,18 +35,22 @@ def write_table(
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     dynamic_overwrite: bool = False,
+    cluster: bool = False,
+    rows_per_file: int = 5_000_000,
 ) -> str:
     """Write ``df`` to ``<storage_root>/<table_name>`` and return the path.
 
-    With ``partition_by`` the rows are first hash-partitioned on those columns,
-    so each task writes whole partitions and a partition gets few files.
-    ``dynamic_overwrite`` replaces only the partitions present in ``df``.
+    ``cluster`` first hash-partitions the rows on the partition columns so each
+    partition is written by one task; use it only when a partition is bounded
+    in size (a symbol-day of deduplicated bars), never for a date of raw Bronze,
+    where one hot day would go through a single task. ``dynamic_overwrite``
+    replaces only the partitions present in ``df``.
     """
     path = table_path(storage_root, table_name)
     out = df
-    if partition_by:
+    if partition_by and cluster:
         out = out.repartition(*partition_by)
-    writer = out.write.format(fmt).mode(mode)
+    writer = out.write.format(fmt).mode(mode).option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic_overwrite:
@@ -123,12 +127,23 @@ def recreate_table(
     return qualified
 
 
-def append_by_name(df: DataFrame, qualified_table: str, partition_by: list[str]) -> None:
-    """Append to a catalog table matching columns by name, never by position."""
+def append_by_name(
+    df: DataFrame, qualified_table: str, partition_by: list[str], rows_per_file: int = 5_000_000
+) -> None:
+    """Append to a catalog table matching columns by name, never by position.
+
+    Rows are not clustered by the partition columns first: for Bronze that is
+    the load date, and one day's bars must not funnel through one task.
+    """
     target = df.sparkSession.table(qualified_table)
-    df.select(*target.columns).repartition(*partition_by).write.mode("append").format(
-        "parquet"
-    ).partitionBy(*partition_by).saveAsTable(qualified_table)
+    (
+        df.select(*target.columns)
+        .write.mode("append")
+        .format("parquet")
+        .option("maxRecordsPerFile", rows_per_file)
+        .partitionBy(*partition_by)
+        .saveAsTable(qualified_table)
+    )
 
 
 def register_view(df: DataFrame, name: str) -> str:
