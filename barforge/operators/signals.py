@@ -148,36 +148,30 @@ def pe_ratio(gold: DataFrame, earnings: DataFrame, lo: float = 5.0, hi: float =
 
 
 def alert_feed(gold: DataFrame, earnings: DataFrame) -> DataFrame:
-    """All alerts that fired: (symbol, trade_dt, alert_type, metric_value)."""
-    per_day = price_anomaly(volume_spike(gold).withColumnRenamed("alert", "_spike")).withColumnRenamed(
-        "alert", "_anomaly"
+    """All alerts that fired: (symbol, trade_dt, alert_type, metric_value).
+
+    Gold is read once: the earnings as-of step shuffles it by symbol, and the
+    volume and price windows run on that same partitioning, so every alert of
+    a symbol-day comes from one row.
+    """
+    per_day = pe_ratio(gold, earnings).withColumnRenamed("alert", "_pe")
+    per_day = volume_spike(per_day).withColumnRenamed("alert", "_spike")
+    per_day = price_anomaly(per_day).withColumnRenamed("alert", "_anomaly")
+
+    def entry(kind: str, metric: str, fired: str):
+        return F.struct(
+            F.lit(kind).alias("alert_type"), F.col(metric).alias("metric_value"), F.col(fired).alias("fired")
+        )
+
+    alerts = F.array(
+        entry("volume_spike", "spike_pct", "_spike"),
+        entry("price_anomaly", "z_score", "_anomaly"),
+        entry("pe_ratio", "pe_ratio", "_pe"),
     )
-    feed = per_day.select(
-        "symbol",
-        "trade_dt",
-        F.explode(
-            F.array(
-                F.struct(
-                    F.lit("volume_spike").alias("alert_type"),
-                    F.col("spike_pct").alias("metric_value"),
-                    F.col("_spike").alias("fired"),
-                ),
-                F.struct(
-                    F.lit("price_anomaly").alias("alert_type"),
-                    F.col("z_score").alias("metric_value"),
-                    F.col("_anomaly").alias("fired"),
-                ),
-            )
-        ).alias("a"),
-    ).select("symbol", "trade_dt", "a.*")
-    pe = pe_ratio(gold, earnings).select(
-        "symbol",
-        "trade_dt",
-        F.lit("pe_ratio").alias("alert_type"),
-        F.col("pe_ratio").alias("metric_value"),
-        F.col("alert").alias("fired"),
+    return (
+        per_day.select("symbol", "trade_dt", F.inline(F.filter(alerts, lambda a: a["fired"])))
+        .drop("fired")
     )
-    return feed.unionByName(pe).filter(F.col("fired")).drop("fired")
 
 
 def top_movers(changes: DataFrame, n: int = 10) -> DataFrame:
