@@ -79,6 +79,7 @@ def test_failed_silver_check_blocks_write(spark):
 
 
 def test_symbols_round_trip_as_strings(spark):
+    # Made-up bars for the test.
     rows = [
         (1, dt.datetime(2024, 1, 2, 9, 30), s, 1.0, 2.0, 1.0, 1.5, 10, "2024-01-02")
         for s in ["007", "0000012.HKX", "SHOP.TRT", "qzx"]
