@@ -14,23 +14,29 @@ from pyspark.sql import functions as F
 from barforge.operators import clean, gold, signals
 from barforge.plans import layers
 from barforge.plans.storage import exists, rewrite_partitions, stage, write_partitioned
-from barforge.schemas import GOLD_COLUMNS, GOLD_PARTITIONS, SILVER_PARTITIONS
+from barforge.schemas import GOLD_COLUMNS, GOLD_PARTITIONS
 
 
-def upsert_bars(spark: SparkSession, bars: DataFrame, silver_path: str, gold_path: str) -> DataFrame:
+def upsert_bars(
+    spark: SparkSession,
+    bars: DataFrame,
+    silver_path: str,
+    gold_path: str,
+    layout: layers.SilverLayout = layers.DEFAULT_LAYOUT,
+) -> DataFrame:
     """Merge Bronze-shaped bars into Silver and correct Gold; returns the
     touched (symbol, trade_dt)."""
     if not exists(spark, silver_path):
         rows = stage(clean.silver_rows(bars.select(*layers.BAR_COLUMNS)))
-        write_partitioned(rows, silver_path, SILVER_PARTITIONS)
+        write_partitioned(layout.with_partitions(rows), silver_path, layout.columns)
         touched = stage(layers.touched_days(rows))
     else:
-        touched = layers.merge_into_silver(spark, silver_path, bars)
+        touched = layers.merge_into_silver(spark, silver_path, bars, layout)
     if not exists(spark, gold_path):
-        daily = gold.daily_kpis(clean.clean_bars(layers.read_silver(spark, silver_path)))
+        daily = gold.daily_kpis(clean.clean_bars(layers.read_silver(spark, silver_path, layout)))
         write_partitioned(daily.select(*GOLD_COLUMNS), gold_path, GOLD_PARTITIONS)
     else:
-        layers.correct_gold(spark, silver_path, gold_path, touched)
+        layers.correct_gold(spark, silver_path, gold_path, touched, layout)
     return touched
 
 

@@ -88,3 +88,18 @@ def test_symbols_round_trip_as_strings(spark):
     layers.build_silver(spark, spark.createDataFrame(rows, BRONZE), path)
     back = sorted(r.symbol for r in layers.read_silver(spark, path).collect())
     assert back == sorted(["007", "0000012.HKX", "SHOP.TRT", "qzx"])
+
+
+def test_bucketed_silver_layout_gives_the_same_results(spark):
+    root = data_dir("sf0.001")
+    late = read_input(spark, root, "restated_bars")
+    results = []
+    for layout in (layers.DEFAULT_LAYOUT, layers.SilverLayout(buckets=4)):
+        p = layers.LayerPaths(workspace.new_run_dir(spark, "law_layout"))
+        layers.build_silver(spark, bronze(spark, root), p.silver, layout=layout)
+        layers.build_gold(spark, layers.read_silver(spark, p.silver, layout), p.gold)
+        touched = layers.merge_into_silver(spark, p.silver, late, layout)
+        corrected = layers.correct_gold(spark, p.silver, p.gold, touched, layout)
+        results.append((layers.read_silver(spark, p.silver, layout).collect(), corrected.collect()))
+    assert not diff(results[0][0], results[1][0])
+    assert not diff(results[0][1], results[1][1])
