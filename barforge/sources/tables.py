@@ -92,9 +92,11 @@ def create_partitioned_table(
     """Create the database if absent, then the table if absent, at ``location``.
 
     Files at an explicit location outlive a DROP TABLE, so dropping never
-    deletes data; ``recreate_table`` relies on that.
+    deletes data; ``recreate_table`` relies on that. A database created here
+    lives beside the table's folder.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    parent = location.rstrip("/").rsplit("/", 1)[0]
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{parent}/{database}.db'")
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{p}`" for p in partition_by)
     spark.sql(

@@ -30,7 +30,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def new_database(spark: SparkSession, prefix: str = "barforge") -> str:
-    """Create and return a database with a fresh name, for one run's tables."""
+    """Create and return a database with a fresh name, for one run's tables.
+
+    Its location is below the shared root, not the session's default
+    warehouse folder (which is local to the machine that runs the driver).
+    """
     name = f"{prefix}_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+    location = f"{shared_root(spark)}/barforge/warehouse/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
     return name
