@@ -103,3 +103,32 @@ def test_bucketed_silver_layout_gives_the_same_results(spark):
         results.append((layers.read_silver(spark, p.silver, layout).collect(), corrected.collect()))
     assert not diff(results[0][0], results[1][0])
     assert not diff(results[0][1], results[1][1])
+
+
+def test_medallion_rerun_is_idempotent(spark):
+    from barforge.plans.gold_jobs import refresh_layers
+
+    root = data_dir("sf0.001")
+    run = workspace.new_run_dir(spark, "law_rerun")
+    db = workspace.new_database(spark)
+    first = refresh_layers(spark, bronze(spark, root), run, db).collect()
+    second = refresh_layers(spark, bronze(spark, root), run, db).collect()
+    assert len(first) > 0 and not diff(first, second)
+    assert not diff(layers.read_silver(spark, f"{run}/silver").collect(), clean.silver_rows(bronze(spark, root)).collect())
+
+
+def test_gate_raises_for_a_failing_batch(spark):
+    import pytest
+
+    from barforge.operators import quality
+
+    # Made-up batch with a missing bar time.
+    rows = [(7, None, "AAA", 1.0, 2.0, 1.0, 1.5, 10, None), (8, dt.datetime(2024, 1, 2, 9, 30), "AAA", 1.0, 2.0, 1.0, 1.5, 10, "2024-01-02")]
+    df = spark.createDataFrame(rows, BRONZE)
+    results = quality.evaluate(df, quality.bronze_suite(df), by=["batch_id"])
+    verdicts = {r.batch_id: r for r in quality.verdicts(results, ["batch_id"]).collect()}
+    assert verdicts[7].verdict == "fail" and not verdicts[7].write_allowed
+    assert verdicts[8].verdict == "warn" and verdicts[8].write_allowed
+    with pytest.raises(quality.QualityGateError):
+        quality.enforce(results.filter("batch_id = 7"), "bronze batch 7")
+    quality.enforce(results.filter("batch_id = 8"), "bronze batch 8")
