@@ -69,13 +69,6 @@ def normalize(payloads: DataFrame, batch_id: Column | None = None) -> DataFrame:
     return parse(payloads).select(F.inline(only_usable(bars_column(batch_id)))).select(*BRONZE_COLUMNS)
 
 
-def normalize_keeping(payloads: DataFrame, keep: list[str]) -> DataFrame:
-    """``normalize`` that also carries payload columns such as object_key."""
-    return parse(payloads).select(*keep, F.inline(only_usable(bars_column()))).select(
-        *keep, *BRONZE_COLUMNS
-    )
-
-
 def text_rows(payloads: DataFrame) -> DataFrame:
     """The uncast text of every series entry of every usable payload.
 
