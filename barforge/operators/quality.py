@@ -125,7 +125,7 @@ def any_failed(results: Column) -> Column:
     return F.exists(results, lambda r: r["outcome"] == F.lit(FAIL))
 
 
-def _rows(checks: list[Check], metric_cols: list[str]) -> Column:
+def result_rows(checks: list[Check], metric_cols: list[str]) -> Column:
     return F.inline(result_array(checks, [F.col(m) for m in metric_cols]))
 
 
@@ -135,7 +135,7 @@ def evaluate(df: DataFrame, checks: list[Check], by: list[str] | None = None) ->
     names = [f"_m{i}" for i in range(len(checks))]
     aggs = [c.metric.alias(n) for c, n in zip(checks, names)]
     metrics = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-    return metrics.select(*by, _rows(checks, names))
+    return metrics.select(*by, result_rows(checks, names))
 
 
 def verdicts(results: DataFrame, by: list[str]) -> DataFrame:
@@ -241,7 +241,7 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     per_key = df.filter(not_null).groupBy(*keys).count()
     metric = per_key.agg(F.count_if(F.col("count") > 1).alias("_m0"))
     check = Check("duplicate_count", ",".join(keys), F.lit(0), above_zero)
-    return metric.select(_rows([check], ["_m0"]))
+    return metric.select(result_rows([check], ["_m0"]))
 
 
 def freshness(df: DataFrame, as_of: str, max_age_seconds: int) -> DataFrame:
