@@ -90,15 +90,15 @@ def out_of_range(column: str, lo: float, hi: float, floating: bool = True) -> Ch
     return Check("in_range", column, F.count_if(c.isNotNull() & outside), above_zero)
 
 
-def bronze_suite(df: DataFrame) -> list[Check]:
+def bronze_suite(df: DataFrame, min_low: float = MIN_LOW_THRESHOLD) -> list[Check]:
     """The Bronze load checks: non-empty, no missing time or batch, required
-    columns present (fail); lowest low below 100 (warn)."""
+    columns present (fail); lowest low below ``min_low`` (warn)."""
     return [
         row_count(),
         missing_count("trade_timestamp"),
         missing_count("batch_id"),
         missing_columns(df, REQUIRED_BRONZE),
-        min_threshold(),
+        min_threshold(threshold=min_low),
     ]
 
 

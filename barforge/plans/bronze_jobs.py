@@ -38,6 +38,7 @@ def ingest_payloads(
     bronze_location: str,
     quarantine_path: str,
     checks_path: str,
+    on_fail: str = "block",
 ) -> IngestResult:
     """Normalise payloads, check each payload's bars, append those that pass.
 
@@ -45,7 +46,9 @@ def ingest_payloads(
     are staged together, then three writes read the staged rows: rejected
     payloads (with text and reason), check results per payload, and the bars
     of every payload without a failed check, appended to the date-partitioned
-    Bronze table (created if absent). Warnings never block.
+    Bronze table (created if absent). Warnings never block. With
+    ``on_fail='report'`` failed checks are only recorded and every usable
+    payload's bars are appended.
     """
     parsed = normalize.parse(payload_rows)
     staged = stage(
@@ -66,7 +69,7 @@ def ingest_payloads(
     usable = staged.filter(F.col("reason").isNull())
     usable.select("object_key", F.inline("_checks")).write.mode("append").parquet(checks_path)
 
-    passing = usable.filter(~quality.any_failed(F.col("_checks")))
+    passing = usable if on_fail == "report" else usable.filter(~quality.any_failed(F.col("_checks")))
     bars = passing.select(F.inline("_bars")).select(*BRONZE_COLUMNS)
     qualified = tables.create_partitioned_table(
         spark, *bronze_table.split("."), BRONZE, ["partition"], bronze_location

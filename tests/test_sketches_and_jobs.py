@@ -148,3 +148,17 @@ def test_bronze_ingest_rerun_appends_again(spark):
     twice = bronze_jobs.ingest_payloads(spark, p, *args).appended.count()
     assert twice == 2 * once
     assert os.path.isdir(f"{run}/bronze".replace("file:", ""))
+
+
+def test_report_mode_appends_failing_payloads(spark):
+    root = data_dir("sf0.001")
+    p = read_input(spark, root, "quote_payloads")
+    counts = []
+    for mode in ("block", "report"):
+        run = workspace.new_run_dir(spark, "test_ingest_mode")
+        db = workspace.new_database(spark)
+        res = bronze_jobs.ingest_payloads(spark, p, f"{db}.t", f"{run}/b", f"{run}/q", f"{run}/c", on_fail=mode)
+        counts.append(res.appended.count())
+    from barforge.plans import payload_jobs
+
+    assert counts[0] <= counts[1] == payload_jobs.payload_normalize(spark, root).count()
