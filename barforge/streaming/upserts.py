@@ -65,6 +65,7 @@ def run_upserts(
     gold_path: str,
     checkpoint: str,
     alerts_path: str | None = None,
+    layout: layers.SilverLayout = layers.DEFAULT_LAYOUT,
 ) -> None:
     """Apply every available micro-batch of ``stream`` (mapped to bars by
     ``to_bars``) to Silver and Gold, then stop."""
@@ -74,7 +75,7 @@ def run_upserts(
         bars = stage(to_bars(batch))
         if bars.limit(1).count() == 0:
             return
-        touched = upsert_bars(spark, bars, silver_path, gold_path)
+        touched = upsert_bars(spark, bars, silver_path, gold_path, layout)
         if alerts_path is not None:
             refresh_volume_alerts(spark, gold_path, touched, alerts_path)
 
