@@ -50,3 +50,66 @@ def test_stream_daily_kpis_equal_batch(spark):
         )
     got = layers.read_gold(spark, paths.table("gold")).collect()
     assert not diff(got, payload_jobs.payload_daily_kpis(spark, root).collect())
+
+
+def _sink_rows(spark, paths, name, transform):
+    bars = ingest.usable_bars(ingest.parsed_stream(spark, paths, 4))
+    q = (
+        transform(bars)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", paths.checkpoint(name))
+        .trigger(availableNow=True)
+        .start(paths.table(name))
+    )
+    q.awaitTermination()
+    return spark.read.parquet(paths.table(name))
+
+
+def test_stream_dedup_keeps_one_input_row_per_key(spark):
+    from barforge.operators import normalize
+    from barforge.streaming import bars as stream_bars
+
+    root = data_dir("sf0.001")
+    run = workspace.new_run_dir(spark, "test_stream_dedup")
+    zone, paths = f"{run}/raw", ingest.StreamPaths(f"{run}/out")
+    p, halves = _land_in_two(spark, root, zone)
+    for half in halves:
+        raw_zone.land(half, zone)
+        ingest.parse_landed(spark, zone, paths, 4)
+    out = _sink_rows(spark, paths, "dedup", stream_bars.dedup_repeats).collect()
+    keys = [(r.symbol, r.trade_timestamp) for r in out]
+    assert len(keys) == len(set(keys)) and keys
+    import math
+
+    def norm(row):
+        return tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in row)
+
+    inputs = {norm(r) for r in normalize.normalize(p).collect()}
+    assert all(norm(r) in inputs for r in out)
+
+
+def test_stream_resample_buckets_are_consistent(spark):
+    from barforge.operators import gold as gold_ops
+    from barforge.operators import normalize
+    from barforge.streaming import bars as stream_bars
+
+    root = data_dir("sf0.001")
+    run = workspace.new_run_dir(spark, "test_stream_resample")
+    zone, paths = f"{run}/raw", ingest.StreamPaths(f"{run}/out")
+    p, halves = _land_in_two(spark, root, zone)
+    for half in halves:
+        raw_zone.land(half, zone)
+        ingest.parse_landed(spark, zone, paths, 4)
+    out = _sink_rows(spark, paths, "resampled", stream_bars.resample_closed).collect()
+    assert out
+    for r in out:
+        assert r.trade_timestamp.minute % 5 == 0 and r.trade_timestamp.second == 0
+        assert 1 <= r.n_bars <= 5
+    # A bucket built from a single poll of each minute equals the batch resample
+    # of the latest versions whenever no later poll restated those minutes.
+    from barforge.operators import clean
+
+    latest = clean.dedup_latest(normalize.normalize(p))
+    batch = {(r.symbol, r.trade_timestamp): r for r in gold_ops.resample(latest, 5).collect()}
+    assert sum(1 for r in out if (r.symbol, r.trade_timestamp) in batch) == len(out)
