@@ -35,6 +35,7 @@ class Check:
     metric: Column
     breached: Callable[[Column], Column]
     level: str = FAIL
+    reads: tuple[str, ...] = ()
 
 
 def above_zero(m: Column) -> Column:
@@ -62,7 +63,7 @@ def row_count() -> Check:
 
 
 def missing_count(column: str) -> Check:
-    return Check("missing_count", column, F.count_if(F.col(column).isNull()), above_zero)
+    return Check("missing_count", column, F.count_if(F.col(column).isNull()), above_zero, reads=(column,))
 
 
 def missing_columns(df: DataFrame, required: list[str], name: str = "schema") -> Check:
@@ -74,12 +75,12 @@ def min_threshold(column: str = "low", threshold: float = MIN_LOW_THRESHOLD) ->
     """Warn when min(column) < threshold or when there is no value at all.
 
     Spark's ``min`` skips nulls and ranks NaN above every number."""
-    return Check("min", column, F.min(column), below(threshold), WARN)
+    return Check("min", column, F.min(column), below(threshold), WARN, reads=(column,))
 
 
 def null_rate(column: str, max_rate: float) -> Check:
     rate = F.try_divide(F.count_if(F.col(column).isNull()), F.count(F.lit(1)))
-    return Check("null_rate", column, rate, lambda m: m > max_rate)
+    return Check("null_rate", column, rate, lambda m: m > max_rate, reads=(column,))
 
 
 def out_of_range(column: str, lo: float, hi: float, floating: bool = True) -> Check:
@@ -87,7 +88,7 @@ def out_of_range(column: str, lo: float, hi: float, floating: bool = True) -> Ch
     outside = ~c.between(lo, hi)
     if floating:
         outside = outside | F.isnan(c)
-    return Check("in_range", column, F.count_if(c.isNotNull() & outside), above_zero)
+    return Check("in_range", column, F.count_if(c.isNotNull() & outside), above_zero, reads=(column,))
 
 
 def bronze_suite(df: DataFrame, min_low: float = MIN_LOW_THRESHOLD) -> list[Check]:
@@ -130,10 +131,18 @@ def result_rows(checks: list[Check], metric_cols: list[str]) -> Column:
 
 
 def evaluate(df: DataFrame, checks: list[Check], by: list[str] | None = None) -> DataFrame:
-    """Evaluate checks in one aggregation; one result row per check (and group)."""
+    """Evaluate checks in one aggregation; one result row per check (and group).
+
+    A check whose input column is absent gets a null metric, which counts as a
+    breach, so a missing column shows up as a result row, not an analysis error.
+    """
     by = by or []
     names = [f"_m{i}" for i in range(len(checks))]
-    aggs = [c.metric.alias(n) for c, n in zip(checks, names)]
+    present = set(df.columns)
+    aggs = [
+        (c.metric if all(r in present for r in c.reads) else F.lit(None).cast("double")).alias(n)
+        for c, n in zip(checks, names)
+    ]
     metrics = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return metrics.select(*by, result_rows(checks, names))
 

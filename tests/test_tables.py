@@ -38,3 +38,24 @@ def test_read_table_with_predicate(spark):
     assert tables.read_table(spark, run, "trade", BRONZE, "symbol = '007'").first().symbol == "007"
     assert tables.read_table(spark, run, "trade", BRONZE, "  ").count() == 2
     assert tables.read_table(spark, run, "trade", BRONZE).schema["partition"].dataType.simpleString() == "string"
+
+
+def test_schema_only_checks(spark):
+    from barforge.operators import quality
+
+    # Made-up frame: volume as int, no symbol column, timestamp with zone.
+    df = spark.createDataFrame([], "batch_id int, trade_timestamp timestamp, volume int, open string")
+    types = {r.column_name: r for r in quality.column_types(spark, df, quality.BRONZE_KINDS).collect()}
+    assert types["batch_id"].outcome == "pass" and types["trade_timestamp"].outcome == "pass"
+    assert types["volume"].outcome == "pass" and types["open"].outcome == "fail"
+    assert types["symbol"].actual_type is None and types["symbol"].metric_value == 0.0
+    req = quality.required_columns(spark, {"t": df}, quality.REQUIRED_BRONZE).collect()
+    assert {(r.column_name, r.outcome) for r in req} == {
+        ("batch_id", "pass"),
+        ("trade_timestamp", "pass"),
+        ("symbol", "fail"),
+    }
+    suite = quality.evaluate(df, quality.bronze_suite(df)).collect()
+    by = {(r.check_name, r.column_name): r for r in suite}
+    assert by[("schema", None)].metric_value == 1.0 and by[("schema", None)].outcome == "fail"
+    assert by[("row_count", None)].outcome == "fail"
