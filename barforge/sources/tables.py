@@ -81,6 +81,12 @@ def read_table(
     return apply_predicate(df, condition)
 
 
+def read_evolving(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet folder whose files were written with different columns:
+    the schemas are merged by name and a column absent from a file is null."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def create_partitioned_table(
     spark: SparkSession,
     database: str,

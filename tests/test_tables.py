@@ -59,3 +59,13 @@ def test_schema_only_checks(spark):
     by = {(r.check_name, r.column_name): r for r in suite}
     assert by[("schema", None)].metric_value == 1.0 and by[("schema", None)].outcome == "fail"
     assert by[("row_count", None)].outcome == "fail"
+
+
+def test_read_evolving_merges_columns_by_name(spark):
+    run = workspace.new_run_dir(spark, "test_evolving")
+    # Made-up batches for the test: the second adds a column and reorders.
+    spark.createDataFrame([(1, "AAA", 1.0)], "batch_id long, symbol string, close double").write.parquet(f"{run}/b=1")
+    spark.createDataFrame([("restatement", 2.0, "BBB", 2)], "source string, close double, symbol string, batch_id long").write.parquet(f"{run}/b=2")
+    rows = {r.symbol: r for r in tables.read_evolving(spark, run).collect()}
+    assert rows["AAA"].source is None and rows["BBB"].source == "restatement"
+    assert rows["BBB"].close == 2.0 and rows["AAA"].batch_id == 1
