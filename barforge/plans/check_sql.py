@@ -155,3 +155,57 @@ HEAVY_HITTER_SYMBOLS_SQL = """
 SELECT symbol, n AS approx_rows, n / total AS share
 FROM (SELECT symbol, count(*) AS n, sum(count(*)) OVER () AS total FROM trade_bronze GROUP BY symbol)
 WHERE symbol IS NOT NULL AND n >= 0.01 * total"""
+
+
+# DuckDB column types as Spark type names (Parquet timestamps without zone are
+# timestamp_ntz in Spark).
+SPARK_TYPE_SQL = """CASE column_type
+  WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+  WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double' WHEN 'FLOAT' THEN 'float'
+  WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+  WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'DATE' THEN 'date'
+  WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END"""
+
+DQ_REQUIRED_COLUMNS_SQL = """
+WITH cols AS (
+  SELECT 'trade_bronze' AS table_name, column_name FROM (DESCRIBE trade_bronze)
+  UNION ALL SELECT 'restated_bars', column_name FROM (DESCRIBE restated_bars)),
+wanted AS (
+  SELECT t.table_name, r.column_name
+  FROM (VALUES ('trade_bronze'), ('restated_bars')) t(table_name),
+       (VALUES ('batch_id'), ('trade_timestamp'), ('symbol')) r(column_name))
+SELECT w.table_name, 'required_column' AS check_name, w.column_name,
+       CAST(CASE WHEN c.column_name IS NULL THEN 0 ELSE 1 END AS DOUBLE) AS metric_value,
+       CASE WHEN c.column_name IS NULL THEN 'fail' ELSE 'pass' END AS outcome
+FROM wanted w LEFT JOIN cols c ON c.table_name = w.table_name AND c.column_name = w.column_name"""
+
+DQ_COLUMN_TYPE_SQL = f"""
+WITH actual AS (SELECT column_name, {SPARK_TYPE_SQL} AS actual_type FROM (DESCRIBE trade_bronze)),
+expected AS (
+  SELECT * FROM (VALUES ('batch_id', 'integer'), ('trade_timestamp', 'timestamp'), ('symbol', 'string'),
+                        ('open', 'double'), ('high', 'double'), ('low', 'double'), ('close', 'double'),
+                        ('volume', 'integer'), ('partition', 'string')) e(column_name, kind)),
+judged AS (
+  SELECT e.column_name, a.actual_type,
+         CASE e.kind
+           WHEN 'integer' THEN a.actual_type IN ('tinyint', 'smallint', 'int', 'bigint')
+           WHEN 'timestamp' THEN a.actual_type IN ('timestamp', 'timestamp_ntz')
+           ELSE a.actual_type = e.kind END AS ok
+  FROM expected e LEFT JOIN actual a USING (column_name))
+SELECT 'column_type' AS check_name, column_name, actual_type,
+       CAST(CASE WHEN coalesce(ok, false) THEN 1 ELSE 0 END AS DOUBLE) AS metric_value,
+       CASE WHEN coalesce(ok, false) THEN 'pass' ELSE 'fail' END AS outcome
+FROM judged"""
+
+BATCH_SCHEMA_CONFORM_SQL = f"""
+WITH actual AS (SELECT column_name, {SPARK_TYPE_SQL} AS actual_type FROM (DESCRIBE restated_bars)),
+expected AS (
+  SELECT * FROM (VALUES ('batch_id', 'bigint'), ('trade_timestamp', 'timestamp_ntz'), ('symbol', 'string'),
+                        ('open', 'double'), ('high', 'double'), ('low', 'double'), ('close', 'double'),
+                        ('volume', 'bigint'), ('partition', 'string')) e(column_name, expected_type)),
+joined AS (
+  SELECT coalesce(e.column_name, a.column_name) AS column_name, e.expected_type, a.actual_type,
+         CASE WHEN e.expected_type IS NULL THEN 'extra' WHEN a.actual_type IS NULL THEN 'missing'
+              WHEN e.expected_type = a.actual_type THEN 'ok' ELSE 'wrong_type' END AS status
+  FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name)
+SELECT *, NOT bool_or(status IN ('extra', 'wrong_type')) OVER () AS batch_accepted FROM joined"""
