@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.deploy import ship_package
 from barforge.llm.corpus import read_corpus, stage
 
 #: Weights of the sources in name order, repeating.
@@ -142,6 +143,7 @@ def mix(documents: DataFrame) -> DataFrame:
     source form one source, the last in order. Rows without an id, and rows that
     repeat, are each a document.
     """
+    ship_package(documents.sparkSession)
     sizes = stage(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
     targets = source_targets(sizes).withColumnRenamed("source", "_source")
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")

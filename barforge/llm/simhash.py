@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.deploy import ship_package
 from barforge.llm.components import connected_components
 from barforge.llm.corpus import read_corpus, stage
 
@@ -117,6 +118,7 @@ def near_duplicates(
     Rows without an id get the component of their text, which is null where no
     row of it has an id. Rows that repeat stay repeated.
     """
+    ship_package(documents.sparkSession)
     rows = stage(documents.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
     classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(classes.select("fp"), max_bits))
