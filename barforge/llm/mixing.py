@@ -25,7 +25,7 @@ TOTAL_SHARE = 1.5
 #: Times that a source may be repeated at most.
 MAX_COPIES = 2.0
 #: Documents that one task of the reduction tree takes, about.
-GROUP_ROWS = 20_000
+GROUP_ROWS = 1_000
 
 
 def source_targets(
