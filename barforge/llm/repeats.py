@@ -32,6 +32,9 @@ COVER = (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256
 #: Names that one task sorts, about.
 NAMES_PER_RANGE = 3_000_000
 
+#: Names that a task holds at a time, about.
+NAMES_PER_BATCH = 2_000_000
+
 _SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,10 +85,20 @@ NAMED = "range int, width int, names binary, places binary, ids binary, hashes b
 FOUND = "id long, hash long, places binary"
 
 
+def _by_byte(places: np.ndarray) -> np.ndarray:
+    """Small numbers with their lowest bytes first, then all second ones, and so on:
+    most of the high bytes are zero and compress to nothing."""
+    return np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+
+
+def _from_bytes(places: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _row(range_: int, width: int, names: np.ndarray, places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> dict:
     """One packed row; ``docs`` is sorted, and each document is written once."""
     of, counts = np.unique(docs, return_counts=True)
-    parts = {"names": names, "places": places.astype("<i4"), "ids": ids[of], "hashes": hashes[of], "counts": counts.astype("<i4")}
+    parts = {"names": names, "places": _by_byte(places), "ids": ids[of], "hashes": hashes[of], "counts": counts.astype("<i4")}
     return {"range": range_, "width": width} | {k: v.tobytes() for k, v in parts.items()}
 
 
@@ -96,34 +109,39 @@ def _pack(width: int, ranges: int, start_of: Callable, length: int):
     known repeats without names; so no passage, however common, crowds a range.
     """
 
+    schema = pa.schema([("range", pa.int32()), ("width", pa.int32())] + [(c, pa.binary()) for c in ("names", "places", "ids", "hashes", "counts")])
+
+    def deal(named: list[tuple], ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+        name, place = (np.concatenate([x[k] for x in named]) for k in (0, 1))
+        doc = np.repeat([x[2] for x in named], [len(x[0]) for x in named])
+        _, first, which, count = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
+        rows = []
+        known = np.flatnonzero(count[which] > 1)
+        if len(known):
+            rows.append(_row(int(name[0] >> np.uint64(32)) % ranges, width, name[:0], place[known], doc[known], ids, hashes))
+        first.sort()
+        target = ((name[first] >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
+        order = np.argsort(target, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
+            at = first[part]
+            rows.append(_row(int(target[part[0]]), width, name[at].astype(f"<u{width}"), place[at], doc[at], ids, hashes))
+        return pa.RecordBatch.from_pylist(rows, schema=schema)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hashes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
-            names, places, docs = [], [], []
+            named, held = [], 0
             for i in range(len(batch)):
                 text = np.frombuffer(batch.column(2)[i].as_py(), np.uint8)
                 starts = start_of(text, batch, i)
                 if len(starts):
-                    names.append(names_at(text, starts, length))
-                    places.append(starts)
-                    docs.append(np.full(len(starts), i))
-            if not names:
-                continue
-            name, place, doc = np.concatenate(names), np.concatenate(places), np.concatenate(docs)
-            _, first, which, count = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
-            rows = []
-            known = np.flatnonzero(count[which] > 1)
-            if len(known):
-                rows.append(_row(int(name[0] >> np.uint64(32)) % ranges, width, name[:0], place[known], doc[known], ids, hashes))
-            first.sort()
-            target = ((name[first] >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
-            order = np.argsort(target, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
-                at = first[part]
-                rows.append(_row(int(target[part[0]]), width, name[at].astype(f"<u{width}"), place[at], doc[at], ids, hashes))
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema(
-                [("range", pa.int32()), ("width", pa.int32())] + [(c, pa.binary()) for c in ("names", "places", "ids", "hashes", "counts")]
-            ))
+                    named.append((names_at(text, starts, length), starts.astype(np.int32), i))
+                    held += len(starts)
+                if held > NAMES_PER_BATCH:
+                    yield deal(named, ids, hashes)
+                    named, held = [], 0
+            if named:
+                yield deal(named, ids, hashes)
 
     return pack
 
@@ -138,7 +156,7 @@ def _match(table: pa.Table) -> pa.Table:
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     found, at = [], 0
     for r in rows:
-        places, counts = np.frombuffer(r["places"], "<i4"), np.frombuffer(r["counts"], "<i4")
+        places, counts = _from_bytes(r["places"]), np.frombuffer(r["counts"], "<i4")
         ids, hashes = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["hashes"], "<i8")
         known = not r["names"]
         mask = np.ones(len(places), dtype=bool) if known else repeated[at : at + len(places)]
@@ -163,6 +181,16 @@ def _places(texts: DataFrame, width: int, n_names: float, start_of: Callable, le
     return packed.groupBy("range").applyInArrow(_match, FOUND).groupBy("id", "hash").agg(F.collect_list("places").alias("places"))
 
 
+def _sketch(text: str, length: int) -> Column:
+    """The smallest name of any ``length`` bytes of a text; near copies tend to share it."""
+
+    def smallest(v: pa.Array) -> pa.Array:
+        texts = (np.frombuffer(x.as_py(), np.uint8) for x in v)
+        return pa.array([int(names_at(t, np.arange(len(t) - length + 1), length).min() >> np.uint64(1)) for t in texts], pa.int64())
+
+    return F.arrow_udf(smallest, "long")(text)
+
+
 def _joined(parts: list[bytes]) -> np.ndarray:
     return np.unique(np.concatenate([np.frombuffer(p, "<i4") for p in parts])).astype(np.int64)
 
@@ -194,14 +222,18 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> Data
     sampled = _places(long_enough, 4, n_bytes * len(COVER) / PERIOD, lambda t, batch, i: sampled_starts(len(t), block), block)
     alone = copies.select("first.id", "first.hash")
     near = stage(
-        long_enough.join(sampled.join(alone, ["id", "hash"]), ["id", "hash"]).select("id", "hash", "text", "places"), "passages"
+        long_enough.join(sampled.join(alone, ["id", "hash"]), ["id", "hash"])
+        .select("id", "hash", "text", "places", _sketch("text", block).alias("sketch")),
+        "passages",
     )
 
     def near_starts(t: np.ndarray, batch: pa.RecordBatch, i: int) -> np.ndarray:
         return starts_near(_joined(batch.column(3)[i].as_py()), len(t), length)
 
     n_near = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    starts = _places(near, 8, n_near, near_starts, length)
+    # near copies side by side have most of their names in common, which are then sent once
+    beside = near.repartitionByRange("sketch", "id").sortWithinPartitions("sketch", "id")
+    starts = _places(beside.drop("sketch"), 8, n_near, near_starts, length)
 
     def spans(v: pa.Array) -> pa.Array:
         rows = []
