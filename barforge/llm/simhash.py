@@ -63,13 +63,14 @@ def _nearest_roots(values: np.ndarray, min_bytes: int, max_bits: int) -> np.ndar
     """For each fingerprint of a list the smallest one it is linked to through
     verified pairs of the list; pairs are compared in blocks of rows."""
     root = np.arange(len(values))
+    bits = values.view(np.uint64)
     octets = values.view(np.uint8).reshape(-1, 8)
     while True:
         before = root.copy()
         for at in range(0, len(values), 512):
             block = slice(at, at + 512)
             shared = sum((octets[block, k, None] == octets[None, :, k]).astype(np.int8) for k in range(8))
-            apart = np.bitwise_count(values[block, None] ^ values[None, :])
+            apart = np.bitwise_count(bits[block, None] ^ bits[None, :])
             linked = (shared >= min_bytes) & (apart <= max_bits)
             root[block] = np.where(linked, root[None, :], len(values)).min(axis=1)
         root = root[root]
