@@ -26,9 +26,9 @@ from barforge.deploy import ship_package
 from barforge.llm.corpus import read_corpus, stage
 
 PASSAGE_BYTES = 400
-PERIOD = 273
-#: Every difference modulo the period occurs between two of these, which are closed under doubling.
-COVER = (1, 2, 4, 8, 16, 32, 64, 91, 117, 128, 137, 182, 195, 205, 234, 239, 256)
+PERIOD = 133
+#: Every difference modulo the period occurs between two of these.
+COVER = (1, 8, 9, 11, 25, 37, 69, 88, 94, 99, 103, 121)
 #: Names that one task sorts, about.
 NAMES_PER_RANGE = 3_000_000
 
@@ -195,10 +195,11 @@ def _joined(parts: list[bytes]) -> np.ndarray:
     return np.unique(np.concatenate([np.frombuffer(p, "<i4") for p in parts])).astype(np.int64)
 
 
-def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
     """Which bytes of each text are covered by a string of ``length`` bytes that also
     starts elsewhere: ``doc_id``, ``hash`` (of the text), ``n_bytes``, ``sha256`` (of the
-    text) and the spans ``starts`` and ``ends``, one row for every input row.
+    text) and the spans ``starts`` and ``ends``, one row for every input row. Also
+    returns the texts (``id``, ``hash``, ``text``) among which are all that lose a part.
 
     Null texts count as empty. Texts that are equal repeat as a whole, and one of
     them stands for all when others are compared with it. Rows may repeat or lack
@@ -246,7 +247,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> Data
     found = starts.select("id", "hash", F.arrow_udf(spans, "struct<starts: array<int>, ends: array<int>>")("places").alias("found"))
     whole = (F.col("n_copies") > 1) & (F.col("n_bytes") >= length)
     none = F.array().cast("array<int>")
-    return (
+    passages = (
         facts.join(copies.select("sha256", "n_copies"), "sha256").join(found, ["id", "hash"], "left")
         .select(
             "doc_id", "id", "hash", "n_bytes", "sha256",
@@ -254,20 +255,18 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> Data
             F.when(whole, F.array(F.col("n_bytes").cast("int"))).otherwise(F.coalesce("found.ends", none)).alias("ends"),
         )
     )
+    return stage(passages, "repeats"), near.select("id", "hash", "text")
 
 
 def _cut(text: bytes, starts: list[int], ends: list[int]) -> bytes:
     return b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)]))
 
 
-def _kept(documents: DataFrame, passages: DataFrame, cut: Column, name: str) -> DataFrame:
+def _kept(passages: DataFrame, texts: DataFrame, cut: Column, name: str) -> DataFrame:
     """``id``, ``hash`` and what ``cut`` makes of the texts that lose a part, not all."""
-    text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    id_ = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63)))
     part = passages.filter((F.size("starts") > 0) & (F.element_at("ends", 1) - F.element_at("starts", 1) < F.col("n_bytes")))
     return (
-        documents.select(id_.alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-        .join(part.select("id", "hash", "starts", "ends").dropDuplicates(["id", "hash"]), ["id", "hash"])
+        texts.join(part.select("id", "hash", "starts", "ends").dropDuplicates(["id", "hash"]), ["id", "hash"])
         .select("id", "hash", cut.alias(name))
         .dropDuplicates(["id", "hash"])
     )
@@ -281,8 +280,8 @@ def document_repeats(spark: SparkSession, table_root: str) -> DataFrame:
         return pa.array([hashlib.sha256(_cut(*r)).hexdigest() for r in rows], pa.string())
 
     documents = read_corpus(spark, table_root, "documents").select("doc_id", "text")
-    passages = stage(repeated_passages(documents), "repeats")
-    kept = _kept(documents, passages, F.arrow_udf(digest, "string")("text", "starts", "ends"), "kept")
+    passages, texts = repeated_passages(documents)
+    kept = _kept(passages, texts, F.arrow_udf(digest, "string")("text", "starts", "ends"), "kept")
     removed = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
     return passages.join(kept, ["id", "hash"], "left").select(
         "doc_id",
@@ -303,8 +302,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         rows = zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist())
         return pa.array([_cut(*r).decode(errors="ignore") for r in rows], pa.string())
 
-    passages = stage(repeated_passages(documents), "repeats")
-    kept = _kept(documents, passages, F.arrow_udf(cut, "string")("text", "starts", "ends"), "_kept")
+    passages, texts = repeated_passages(documents)
+    kept = _kept(passages, texts, F.arrow_udf(cut, "string")("text", "starts", "ends"), "_kept")
     touched = passages.filter(F.size("starts") > 0).select("id", "hash").distinct().join(kept, ["id", "hash"], "left")
     touched = touched.select(F.col("id").alias("_id"), F.col("hash").alias("_hash"), F.coalesce("_kept", F.lit("")).alias("_kept"))
     same = (F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))) == F.col("_id")) & (
