@@ -30,10 +30,10 @@ PERIOD = 133
 #: Every difference modulo the period occurs between two of these.
 COVER = (1, 8, 9, 11, 25, 37, 69, 88, 94, 99, 103, 121)
 #: Names that one task sorts, about.
-NAMES_PER_RANGE = 3_000_000
+NAMES_PER_RANGE = 2_000_000
 
 #: Names that a task holds at a time, about.
-NAMES_PER_BATCH = 2_000_000
+NAMES_PER_BATCH = 1_000_000
 
 _SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -86,13 +86,14 @@ FOUND = "id long, hash long, places binary"
 
 
 def _by_byte(places: np.ndarray) -> np.ndarray:
-    """Small numbers with their lowest bytes first, then all second ones, and so on:
-    most of the high bytes are zero and compress to nothing."""
-    return np.ascontiguousarray(places.astype("<i4").view(np.uint8).reshape(-1, 4).T)
+    """Steps from place to place, with all their lowest bytes first, then the second
+    ones, and so on: most of the high bytes are zero and compress to nothing."""
+    return np.ascontiguousarray(np.diff(places.astype("<i4"), prepend=np.int32(0)).view(np.uint8).reshape(-1, 4).T)
 
 
 def _from_bytes(places: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    steps = np.ascontiguousarray(np.frombuffer(places, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+    return np.cumsum(steps, dtype=np.int32)
 
 
 def _row(range_: int, width: int, names: np.ndarray, places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> dict:
