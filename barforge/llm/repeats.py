@@ -81,8 +81,10 @@ def starts_near(sampled: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(edge)[: max(0, n - length + 1)] > 0)
 
 
-NAMED = "range int, width int, names binary, places binary, ids binary, hashes binary, counts binary"
-FOUND = "id long, hash long, places binary"
+#: Places are packed: ``docs`` numbers the documents of a batch, ``counts`` says how many places each has.
+PACKED = ("places", "docs", "ids", "hashes", "counts")
+NAMED = "range int, width int, names binary, batch long, " + ", ".join(f"{c} binary" for c in PACKED)
+FOUND = "batch long, " + ", ".join(f"{c} binary" for c in PACKED)
 
 
 def _by_byte(places: np.ndarray) -> np.ndarray:
@@ -96,11 +98,11 @@ def _from_bytes(places: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int32)
 
 
-def _row(range_: int, width: int, names: np.ndarray, places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> dict:
-    """One packed row; ``docs`` is sorted, and each document is written once."""
+def _packed(places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> dict[str, bytes]:
+    """Places of sorted ``docs``; ``ids`` and ``hashes`` are looked up by document."""
     of, counts = np.unique(docs, return_counts=True)
-    parts = {"names": names, "places": _by_byte(places), "ids": ids[of], "hashes": hashes[of], "counts": counts.astype("<i4")}
-    return {"range": range_, "width": width} | {k: v.tobytes() for k, v in parts.items()}
+    parts = (_by_byte(places), of.astype("<i4"), ids[of], hashes[of], counts.astype("<i4"))
+    return {name: part.tobytes() for name, part in zip(PACKED, parts)}
 
 
 def _pack(width: int, ranges: int, start_of: Callable, length: int):
@@ -110,22 +112,28 @@ def _pack(width: int, ranges: int, start_of: Callable, length: int):
     known repeats without names; so no passage, however common, crowds a range.
     """
 
-    schema = pa.schema([("range", pa.int32()), ("width", pa.int32())] + [(c, pa.binary()) for c in ("names", "places", "ids", "hashes", "counts")])
+    kinds = [("range", pa.int32()), ("width", pa.int32()), ("names", pa.binary()), ("batch", pa.int64())]
+    schema = pa.schema(kinds + [(c, pa.binary()) for c in PACKED])
 
     def deal(named: list[tuple], ids: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         name, place = (np.concatenate([x[k] for x in named]) for k in (0, 1))
         doc = np.repeat([x[2] for x in named], [len(x[0]) for x in named])
         _, first, which, count = np.unique(name, return_index=True, return_inverse=True, return_counts=True)
         rows = []
+        batch = int.from_bytes(hashlib.blake2b(name.tobytes() + ids.tobytes(), digest_size=8).digest(), "little", signed=True)
+
+        def add(range_: int, names: np.ndarray, at: np.ndarray) -> None:
+            row = {"range": range_, "width": width, "names": names.astype(f"<u{width}").tobytes(), "batch": batch}
+            rows.append(row | _packed(place[at], doc[at], ids, hashes))
+
         known = np.flatnonzero(count[which] > 1)
         if len(known):
-            rows.append(_row(int(name[0] >> np.uint64(32)) % ranges, width, name[:0], place[known], doc[known], ids, hashes))
+            add(batch % ranges, name[:0], known)
         first.sort()
         target = ((name[first] >> np.uint64(32)) % np.uint64(ranges)).astype(np.int64)
         order = np.argsort(target, kind="stable")
         for part in np.split(order, np.flatnonzero(np.diff(target[order])) + 1):
-            at = first[part]
-            rows.append(_row(int(target[part[0]]), width, name[at].astype(f"<u{width}"), place[at], doc[at], ids, hashes))
+            add(int(target[part[0]]), name[first[part]], first[part])
         return pa.RecordBatch.from_pylist(rows, schema=schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,28 +166,42 @@ def _match(table: pa.Table) -> pa.Table:
     found, at = [], 0
     for r in rows:
         places, counts = _from_bytes(r["places"]), np.frombuffer(r["counts"], "<i4")
-        ids, hashes = np.frombuffer(r["ids"], "<i8"), np.frombuffer(r["hashes"], "<i8")
-        known = not r["names"]
-        mask = np.ones(len(places), dtype=bool) if known else repeated[at : at + len(places)]
-        at += 0 if known else len(places)
-        ends = np.cumsum(counts)
-        kept = np.concatenate(([0], np.cumsum(mask)))
-        chosen = places[mask]
-        for i in np.flatnonzero(kept[ends] > kept[ends - counts]).tolist():
-            part = chosen[kept[ends[i] - counts[i]] : kept[ends[i]]]
-            found.append((int(ids[i]), int(hashes[i]), part.tobytes()))
-    kinds = (("id", pa.int64()), ("hash", pa.int64()), ("places", pa.binary()))
-    return pa.table({name: pa.array([r[k] for r in found], kind) for k, (name, kind) in enumerate(kinds)})
+        mask = np.ones(len(places), dtype=bool)  # without names: repeats known before
+        if r["names"]:
+            mask = repeated[at : at + len(places)]
+            at += len(places)
+        if mask.any():
+            ids, hashes, docs = (np.frombuffer(r[c], t) for c, t in (("ids", "<i8"), ("hashes", "<i8"), ("docs", "<i4")))
+            which = np.repeat(np.arange(len(docs)), counts)[mask]
+            row = _packed(places[mask], which, ids, hashes)
+            row["docs"] = docs[np.unique(which)].tobytes()
+            found.append({"batch": r["batch"]} | row)
+    return pa.Table.from_pylist(found, schema=pa.schema([("batch", pa.int64())] + [(c, pa.binary()) for c in PACKED]))
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """Put the places of each document of a batch together again."""
+    rows = table.to_pylist()
+    every = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
+    docs, ids, hashes, counts = (every(c, t) for c, t in (("docs", "<i4"), ("ids", "<i8"), ("hashes", "<i8"), ("counts", "<i4")))
+    places, of = np.concatenate([_from_bytes(r["places"]) for r in rows]), np.repeat(docs, counts)
+    order = np.lexsort((places, of))
+    which, first = np.unique(docs, return_index=True)
+    parts = np.split(places[order], np.searchsorted(of[order], which[1:]))
+    return pa.table({"id": ids[first], "hash": hashes[first], "places": pa.array([x.astype("<i4").tobytes() for x in parts], pa.binary())})
 
 
-_match.__annotations__ = {"table": pa.Table, "return": pa.Table}
+for _f in (_match, _gather):
+    _f.__annotations__ = {"table": pa.Table, "return": pa.Table}
 
 
 def _places(texts: DataFrame, width: int, n_names: float, start_of: Callable, length: int) -> DataFrame:
     """``id``, ``hash`` and ``places``, all starts of the document whose name repeats."""
     ranges = max(1, int(n_names / NAMES_PER_RANGE) + 1)
     packed = texts.mapInArrow(_pack(width, ranges, start_of, length), NAMED)
-    return packed.groupBy("range").applyInArrow(_match, FOUND).groupBy("id", "hash").agg(F.collect_list("places").alias("places"))
+    found = packed.groupBy("range").applyInArrow(_match, FOUND).groupBy("batch")
+    gathered = found.applyInArrow(_gather, "id long, hash long, places binary")
+    return gathered.dropDuplicates(["id", "hash"])  # rows that repeat have the same places
 
 
 def _sketch(text: str, length: int) -> Column:
@@ -192,10 +214,6 @@ def _sketch(text: str, length: int) -> Column:
     return F.arrow_udf(smallest, "long")(text)
 
 
-def _joined(parts: list[bytes]) -> np.ndarray:
-    return np.unique(np.concatenate([np.frombuffer(p, "<i4") for p in parts])).astype(np.int64)
-
-
 def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tuple[DataFrame, DataFrame]:
     """Which bytes of each text are covered by a string of ``length`` bytes that also
     starts elsewhere: ``doc_id``, ``hash`` (of the text), ``n_bytes``, ``sha256`` (of the
@@ -230,7 +248,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     )
 
     def near_starts(t: np.ndarray, batch: pa.RecordBatch, i: int) -> np.ndarray:
-        return starts_near(_joined(batch.column(3)[i].as_py()), len(t), length)
+        return starts_near(np.frombuffer(batch.column(3)[i].as_py(), "<i4").astype(np.int64), len(t), length)
 
     n_near = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # near copies side by side have most of their names in common, which are then sent once
@@ -240,7 +258,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     def spans(v: pa.Array) -> pa.Array:
         rows = []
         for x in v:
-            at = _joined(x.as_py())
+            at = np.frombuffer(x.as_py(), "<i4")
             new = np.concatenate(([True], np.diff(at) > length))  # spans that touch are one
             rows.append({"starts": at[new].tolist(), "ends": (at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)] + length).tolist()})
         return pa.array(rows, pa.struct([("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))]))
