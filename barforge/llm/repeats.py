@@ -105,7 +105,7 @@ def _packed(places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.nd
     return {name: part.tobytes() for name, part in zip(PACKED, parts)}
 
 
-def _pack(width: int, ranges: int, start_of: Callable, length: int):
+def _pack(width: int, ranges: int, start_of: Callable, length: int, opened: Callable[[bytes], bytes]):
     """Name the starts of each document and deal the names to ranges.
 
     A name that repeats within a batch is sent once, and its places are sent as
@@ -141,7 +141,7 @@ def _pack(width: int, ranges: int, start_of: Callable, length: int):
             ids, hashes = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1))
             named, held = [], 0
             for i in range(len(batch)):
-                text = np.frombuffer(batch.column(2)[i].as_py(), np.uint8)
+                text = np.frombuffer(opened(batch.column(2)[i].as_py()), np.uint8)
                 starts = start_of(text, batch, i)
                 if len(starts):
                     named.append((names_at(text, starts, length), starts.astype(np.int32), i))
@@ -195,20 +195,39 @@ for _f in (_match, _gather):
     _f.__annotations__ = {"table": pa.Table, "return": pa.Table}
 
 
-def _places(texts: DataFrame, width: int, n_names: float, start_of: Callable, length: int) -> DataFrame:
+def _places(
+    texts: DataFrame, width: int, n_names: float, start_of: Callable, length: int, opened: Callable[[bytes], bytes] = bytes
+) -> DataFrame:
     """``id``, ``hash`` and ``places``, all starts of the document whose name repeats."""
     ranges = max(1, int(n_names / NAMES_PER_RANGE) + 1)
-    packed = texts.mapInArrow(_pack(width, ranges, start_of, length), NAMED)
+    packed = texts.mapInArrow(_pack(width, ranges, start_of, length, opened), NAMED)
     found = packed.groupBy("range").applyInArrow(_match, FOUND).groupBy("batch")
     gathered = found.applyInArrow(_gather, "id long, hash long, places binary")
     return gathered.dropDuplicates(["id", "hash"])  # rows that repeat have the same places
 
 
+_CODEC = pa.Codec("zstd", compression_level=1)
+
+
+def _squeezed(text: str) -> Column:
+    """Texts compressed for shuffles, behind their length in four bytes."""
+
+    def squeeze(v: pa.Array) -> pa.Array:
+        texts = (x.as_py() for x in v)
+        return pa.array([len(t).to_bytes(4, "little") + _CODEC.compress(t, asbytes=True) for t in texts], pa.binary())
+
+    return F.arrow_udf(squeeze, "binary")(text)
+
+
+def _opened(squeezed: bytes) -> bytes:
+    return _CODEC.decompress(squeezed[4:], int.from_bytes(squeezed[:4], "little"), asbytes=True)
+
+
 def _sketch(text: str, length: int) -> Column:
     """The smallest name of any ``length`` bytes of a text; near copies tend to share it."""
 
     def smallest(v: pa.Array) -> pa.Array:
-        texts = (np.frombuffer(x.as_py(), np.uint8) for x in v)
+        texts = (np.frombuffer(_opened(x.as_py()), np.uint8) for x in v)
         return pa.array([int(names_at(t, np.arange(len(t) - length + 1), length).min() >> np.uint64(1)) for t in texts], pa.int64())
 
     return F.arrow_udf(smallest, "long")(text)
@@ -218,7 +237,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     """Which bytes of each text are covered by a string of ``length`` bytes that also
     starts elsewhere: ``doc_id``, ``hash`` (of the text), ``n_bytes``, ``sha256`` (of the
     text) and the spans ``starts`` and ``ends``, one row for every input row. Also
-    returns the texts (``id``, ``hash``, ``text``) among which are all that lose a part.
+    returns the compressed texts (``id``, ``hash``, ``text``) among which are all that lose a part.
 
     Null texts count as empty. Texts that are equal repeat as a whole, and one of
     them stands for all when others are compared with it. Rows may repeat or lack
@@ -242,18 +261,19 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     sampled = _places(long_enough, 4, n_bytes * len(COVER) / PERIOD, lambda t, batch, i: sampled_starts(len(t), block), block)
     alone = copies.select("first.id", "first.hash")
     near = stage(
-        long_enough.join(sampled.join(alone, ["id", "hash"]), ["id", "hash"])
-        .select("id", "hash", "text", "places", _sketch("text", block).alias("sketch")),
+        long_enough.select("id", "hash", F.octet_length("text").alias("size"), _squeezed("text").alias("text"))
+        .join(sampled.join(alone, ["id", "hash"]), ["id", "hash"])
+        .select("id", "hash", "text", "places", "size", _sketch("text", block).alias("sketch")),
         "passages",
     )
 
     def near_starts(t: np.ndarray, batch: pa.RecordBatch, i: int) -> np.ndarray:
         return starts_near(np.frombuffer(batch.column(3)[i].as_py(), "<i4").astype(np.int64), len(t), length)
 
-    n_near = near.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_near = near.agg(F.sum("size")).first()[0] or 0
     # near copies side by side have most of their names in common, which are then sent once
     beside = near.repartitionByRange("sketch", "id").sortWithinPartitions("sketch", "id")
-    starts = _places(beside.drop("sketch"), 8, n_near, near_starts, length)
+    starts = _places(beside.drop("sketch", "size"), 8, n_near, near_starts, length, _opened)
 
     def spans(v: pa.Array) -> pa.Array:
         rows = []
@@ -295,7 +315,7 @@ def document_repeats(spark: SparkSession, table_root: str) -> DataFrame:
     """How many bytes of every document are in repeated passages, and a digest of the rest."""
 
     def digest(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        rows = zip(map(_opened, text.to_pylist()), starts.to_pylist(), ends.to_pylist())
         return pa.array([hashlib.sha256(_cut(*r)).hexdigest() for r in rows], pa.string())
 
     documents = read_corpus(spark, table_root, "documents").select("doc_id", "text")
@@ -318,7 +338,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
 
     def cut(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        rows = zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist())
+        rows = zip(map(_opened, text.to_pylist()), starts.to_pylist(), ends.to_pylist())
         return pa.array([_cut(*r).decode(errors="ignore") for r in rows], pa.string())
 
     passages, texts = repeated_passages(documents)
