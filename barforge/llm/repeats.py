@@ -206,21 +206,18 @@ def _places(
     return gathered.dropDuplicates(["id", "hash"])  # rows that repeat have the same places
 
 
-_CODEC = pa.Codec("zstd", compression_level=1)
-
-
 def _squeezed(text: str) -> Column:
     """Texts compressed for shuffles, behind their length in four bytes."""
 
     def squeeze(v: pa.Array) -> pa.Array:
         texts = (x.as_py() for x in v)
-        return pa.array([len(t).to_bytes(4, "little") + _CODEC.compress(t, asbytes=True) for t in texts], pa.binary())
+        return pa.array([len(t).to_bytes(4, "little") + pa.compress(t, "zstd", asbytes=True) for t in texts], pa.binary())
 
     return F.arrow_udf(squeeze, "binary")(text)
 
 
 def _opened(squeezed: bytes) -> bytes:
-    return _CODEC.decompress(squeezed[4:], int.from_bytes(squeezed[:4], "little"), asbytes=True)
+    return pa.decompress(squeezed[4:], int.from_bytes(squeezed[:4], "little"), "zstd", asbytes=True)
 
 
 def _sketch(text: str, length: int) -> Column:
