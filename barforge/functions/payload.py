@@ -6,8 +6,8 @@ fields ``1. open`` ... ``5. volume`` as text. The series is picked by position,
 not by name, so intraday and daily series of any interval are read alike.
 
 Parsing happens once per payload: the top level becomes ``map<string,string>``
-(nested objects stay as JSON text, key order is kept), the series becomes
-``map<string,map<string,string>>``. Bars are then built with higher-order
+(nested objects stay as JSON text, key order is kept), the series likewise, and
+each bar by itself, so an odd entry costs only its own values. Bars are then built with higher-order
 functions on the payload row itself, so per-payload work needs no shuffle.
 """
 
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 TOP_LEVEL_TYPE = "map<string,string>"
 META_TYPE = "map<string,string>"
-SERIES_TYPE = "map<string,map<string,string>>"
+SERIES_TYPE = "map<string,string>"
+BAR_TYPE = "map<string,string>"
 
 # Field names of a bar object in the provider's payload, as the provider spells them.
 OPEN_FIELD = "1. open"
@@ -43,6 +44,9 @@ REASONS = [FETCH_FAILED, MALFORMED_JSON, MISSING_META, MISSING_SERIES, EMPTY_SER
 # Bar times are wall-clock text: a minute bar "yyyy-MM-dd HH:mm:ss" or a daily bar "yyyy-MM-dd".
 _TIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?\z"
 
+# A decimal number; casts alone would also take type suffixes and hexadecimal digits.
+_DECIMAL_TEXT = r"^\s*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN)\s*\z"
+
 
 def top_level(payload: Column) -> Column:
     """The payload's top-level object as an ordered map of key -> value text."""
@@ -66,7 +70,7 @@ def meta_map(top: Column) -> Column:
 
 
 def series_map(top: Column) -> Column:
-    """The value of the second top-level key, parsed as time text -> bar map."""
+    """The value of the second top-level key, parsed as time text -> bar text."""
     return F.from_json(F.try_element_at(F.map_values(top), F.lit(2)), SERIES_TYPE)
 
 
@@ -115,7 +119,7 @@ def parse_wall_clock(text: Column) -> Column:
 
 def to_price(text: Column) -> Column:
     """Decimal text to DOUBLE ('NaN' stays NaN); unreadable text gives null."""
-    return text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def to_volume(text: Column) -> Column:
@@ -159,10 +163,19 @@ def text_bar(entry: Column, default_symbol: Column) -> Column:
     )
 
 
+def _entries(series: Column) -> Column:
+    """The series as (key, value) structs, each bar parsed once; an entry that is
+    not an object keeps its key and has a null value."""
+    return F.transform(
+        F.map_entries(series),
+        lambda e: F.struct(e["key"].alias("key"), F.from_json(e["value"], BAR_TYPE).alias("value")),
+    )
+
+
 def typed_bars(series: Column, default_symbol: Column, batch_id: Column) -> Column:
     """All bars of a payload as an array of typed Bronze structs."""
-    return F.transform(F.map_entries(series), lambda e: typed_bar(e, default_symbol, batch_id))
+    return F.transform(_entries(series), lambda e: typed_bar(e, default_symbol, batch_id))
 
 
 def text_bars(series: Column, default_symbol: Column) -> Column:
-    return F.transform(F.map_entries(series), lambda e: text_bar(e, default_symbol))
+    return F.transform(_entries(series), lambda e: text_bar(e, default_symbol))

@@ -174,12 +174,18 @@ class QualityGateError(RuntimeError):
 def enforce(results: DataFrame, what: str) -> None:
     """Raise ``QualityGateError`` when any result row failed; warnings pass.
 
-    Only the failing rows (a handful of check rows) come back to the driver.
+    Failures are summed up per check, so the error names every failed check.
     """
-    failed = results.filter(F.col("outcome") == FAIL).limit(20).collect()
+    failed = (
+        results.filter(F.col("outcome") == FAIL)
+        .groupBy("check_name", "column_name")
+        .agg(F.count("*").alias("n"), F.max("metric_value").alias("worst"))
+        .orderBy("check_name", "column_name")
+        .collect()
+    )
     if failed:
         detail = "; ".join(
-            f"{r['check_name']}({r['column_name']})={r['metric_value']}" for r in failed
+            f"{r['check_name']}({r['column_name']}) failed {r['n']} times, up to {r['worst']}" for r in failed
         )
         raise QualityGateError(f"{what}: failed checks: {detail}")
 

@@ -14,7 +14,7 @@ from barforge.plans.payload_jobs import payload_check_array, payloads
 from barforge.plans.storage import stage
 from barforge.schemas import BRONZE, BRONZE_COLUMNS
 from barforge.sources import tables
-from barforge.sources.tables import read_input
+from barforge.sources.tables import read_input, read_stored
 
 AS_OF_BATCH = 1713139200  # 2024-04-15 00:00:00 UTC
 PARTITION_PREDICATE = "partition = '2024-04-10' AND symbol = 'QZX'"
@@ -76,7 +76,7 @@ def ingest_payloads(
     )
     tables.append_by_name(bars, qualified, ["partition"])
     return IngestResult(
-        appended=spark.table(qualified).select(*BRONZE_COLUMNS),
+        appended=bars,
         quarantined=spark.read.parquet(quarantine_path),
         checks=spark.read.parquet(checks_path),
     )
@@ -98,6 +98,49 @@ def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     return result.appended
 
 
+def load_restatements(
+    spark: SparkSession, feed: DataFrame, bronze_table: str, bronze_location: str, checks_path: str
+) -> DataFrame:
+    """Append the restatement feed to Bronze; returns the rows appended.
+
+    The feed's stored columns and types are checked first, and a mismatch raises
+    before anything is written. Then the Bronze suite runs on each load batch. Check
+    results are stored, batches with a failed check are set aside whole.
+    """
+    batch = schema_ops.conform(feed.drop("source"), BRONZE)
+    batch = stage(batch.withColumn("partition", F.to_date("trade_timestamp").cast("string")))
+    results = quality.evaluate(batch, quality.bronze_suite(batch), by=["batch_id"])
+    results.write.mode("append").parquet(checks_path)
+    stored = stage(quality.verdicts(results, ["batch_id"]))
+    held = stored.filter(~F.col("write_allowed")).select(F.col("batch_id").alias("_held"))
+    passing = batch.join(held, F.col("batch_id").eqNullSafe(F.col("_held")), "left_anti")
+    qualified = tables.create_partitioned_table(
+        spark, *bronze_table.split("."), BRONZE, ["partition"], bronze_location
+    )
+    tables.append_by_name(passing, qualified, ["partition"])
+    return passing.select(*BRONZE_COLUMNS)
+
+
+def restatement_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """The restatement feed's batches that pass their checks, appended to Bronze so
+    that a rebuild from Bronze keeps the corrections."""
+    run = workspace.new_run_dir(spark, "restatement_feed_load")
+    feed = read_stored(spark, root, "restated_bars")
+    return load_restatements(spark, feed, f"{workspace.new_database(spark)}.trade", f"{run}/bronze", f"{run}/checks")
+
+
+def bronze_table_reset(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze read by name after its table and database were dropped and created
+    again over the same stored files."""
+    run = workspace.new_run_dir(spark, "bronze_table_reset")
+    database = f"barforge_{run.rsplit('/', 1)[1][:12]}"
+    target = (database, "trade", BRONZE, ["partition"], f"{run}/trade")
+    tables.append_by_name(bronze(spark, root), tables.create_partitioned_table(spark, *target), ["partition"])
+    tables.drop_table(spark, database, "trade")
+    tables.recreate_table(spark, *target)
+    return spark.table(f"{database}.trade").select(*BRONZE_COLUMNS)
+
+
 def bronze_partition_read(spark: SparkSession, root: str) -> DataFrame:
     """Store Bronze partitioned by date, then read it back by name and storage
     root with a SQL predicate that prunes partitions."""
@@ -129,5 +172,5 @@ def schema_evolve_union(spark: SparkSession, root: str) -> DataFrame:
 def batch_schema_conform(spark: SparkSession, root: str) -> DataFrame:
     """Schema report of the restatement feed against Bronze; an accepted batch
     would be aligned by name and appended, a rejected one writes nothing."""
-    batch = read_input(spark, root, "restated_bars")
+    batch = read_stored(spark, root, "restated_bars")
     return schema_ops.conform_report(spark, batch, BRONZE)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge import workspace
 from barforge.functions.timefn import seconds_between, wall_clock
 from barforge.operators import clean, quality, requests
 from barforge.plans import layers
 from barforge.plans.bronze_jobs import bronze
-from barforge.sources.tables import read_input
+from barforge.plans.storage import stage
+from barforge.sources.tables import read_input, read_stored
+
+log = logging.getLogger(__name__)
 
 AS_OF = "2024-04-25 09:30:00"
 FRESHNESS_MAX_AGE = 86400
@@ -33,10 +39,7 @@ def dq_missing_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_required_columns(spark: SparkSession, root: str) -> DataFrame:
-    tables = {
-        "trade_bronze": bronze(spark, root),
-        "restated_bars": read_input(spark, root, "restated_bars"),
-    }
+    tables = {name: read_stored(spark, root, name) for name in ("trade_bronze", "restated_bars")}
     return quality.required_columns(spark, tables, quality.REQUIRED_BRONZE)
 
 
@@ -46,15 +49,31 @@ def dq_min_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 def dq_suite(spark: SparkSession, root: str) -> DataFrame:
     """The Bronze suite once per load batch, in one aggregation grouped by batch."""
-    df = bronze(spark, root)
+    df = read_stored(spark, root, "trade_bronze")
     return quality.evaluate(df, quality.bronze_suite(df), by=["batch_id"])
 
 
 def dq_gate(spark: SparkSession, root: str) -> DataFrame:
-    """One verdict per load batch; write_allowed is false for a failing batch."""
-    df = bronze(spark, root)
-    results = quality.evaluate(df, quality.bronze_suite(df), by=["batch_id"])
-    return quality.verdicts(results, ["batch_id"])
+    """Write the load batches that pass their checks to a new table; returns one
+    verdict per batch. The error for the failing ones is logged here, so that the
+    report reaches the caller; ``write_passing`` itself raises it."""
+    path = workspace.new_run_dir(spark, "dq_gate")
+    try:
+        write_passing(read_stored(spark, root, "trade_bronze"), f"{path}/trade", f"{path}/verdicts")
+    except quality.QualityGateError as error:
+        log.warning("%s", error)
+    return spark.read.parquet(f"{path}/verdicts")
+
+
+def write_passing(df: DataFrame, path: str, verdicts_path: str) -> None:
+    """Check each load batch, store the verdicts, append the batches without a failed
+    check to ``path``, then raise ``QualityGateError`` if any batch was held back."""
+    results = stage(quality.evaluate(df, quality.bronze_suite(df), by=["batch_id"]))
+    quality.verdicts(results, ["batch_id"]).write.parquet(verdicts_path)
+    held = df.sparkSession.read.parquet(verdicts_path).filter(~F.col("write_allowed")).select("batch_id")
+    same = df["batch_id"].eqNullSafe(held["batch_id"])
+    df.join(held, same, "left_anti").write.mode("append").parquet(path)
+    quality.enforce(results, path)
 
 
 def dq_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +81,7 @@ def dq_duplicate_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dq_column_type(spark: SparkSession, root: str) -> DataFrame:
-    return quality.column_types(spark, bronze(spark, root), quality.BRONZE_KINDS)
+    return quality.column_types(spark, read_stored(spark, root, "trade_bronze"), quality.BRONZE_KINDS)
 
 
 def dq_null_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -87,11 +87,11 @@ def top_movers_daily(spark: SparkSession, root: str) -> DataFrame:
     return signals.top_movers(signals.price_change(gold_rows(spark, root)))
 
 
-def bi_view(spark: SparkSession, root: str) -> DataFrame:
-    """Gold with window measures, saved as a named table replaced on each run."""
+def bi_view(spark: SparkSession, root: str, table: str = "bi_view") -> DataFrame:
+    """Gold with window measures, saved as ``barforge.<table>``, which each run replaces."""
     run = workspace.new_run_dir(spark, "bi_view")
-    db = workspace.new_database(spark)
-    return layers.save_bi_table(gold_rows(spark, root), f"{db}.bi_view", f"{run}/bi_view")
+    db = workspace.named_database(spark)
+    return layers.save_bi_table(gold_rows(spark, root), f"{db}.{table}", f"{run}/bi_view")
 
 
 def _corrected(spark: SparkSession, root: str, job: str):

@@ -92,7 +92,13 @@ CSV_COLUMNS = ["trade_timestamp", "symbol", "open", "high", "low", "close", "vol
 
 
 # Quotes inside fields are doubled, as in RFC 4180.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> str:

@@ -25,16 +25,22 @@ def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+#: Tasks and files that share a partition of many symbols.
+FILES_PER_PARTITION = 8
+
+
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    return df.repartition(*partition_by, F.pmod(F.xxhash64("symbol"), F.lit(FILES_PER_PARTITION)))
+
+
 def write_partitioned(
     df: DataFrame, path: str, partition_by: list[str], mode: str = "overwrite"
 ) -> None:
-    """Write ``df`` partitioned; rows are clustered by the partition columns
-    first so every partition is written by one task as one file.
-
-    Only for tables whose partitions are bounded: a Silver symbol-day holds at
-    most one row per minute, a Gold day one row per symbol."""
+    """Write ``df`` partitioned. Rows are clustered by the partition columns and a
+    hash of the symbol first: a symbol-day is one file, a day with many symbols a
+    few, written by as many tasks."""
     (
-        df.repartition(*partition_by)
+        _clustered(df, partition_by)
         .write.mode(mode)
         .partitionBy(*partition_by)
         .parquet(path)
@@ -52,23 +58,25 @@ def rewrite_partitions(
     path: str,
     partition_by: list[str],
     full_table: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> None:
     """Replace the ``touched`` partitions of the table at ``path`` with ``staged``.
 
     ``staged`` holds the complete new content of every touched partition.
-    Dynamic overwrite replaces only partitions that receive rows; if a touched
-    partition would end up empty, the table is instead rewritten whole from
-    ``full_table`` (the staged new content of the entire table), because an
-    empty partition cannot be expressed as a partition overwrite.
+    Dynamic overwrite replaces only partitions that receive rows. If a touched
+    partition that has rows in ``stored`` (the table as it is) would lose them all,
+    the table is instead rewritten whole from ``full_table``, because an empty
+    partition cannot be expressed as a partition overwrite. Touched partitions
+    that never had rows don't matter.
     """
-    emptied = touched.select(*partition_by).distinct().join(
-        staged.select(*partition_by).distinct(), partition_by, "left_anti"
-    )
-    if full_table is not None and emptied.limit(1).count() > 0:
-        write_partitioned(stage(full_table), path, partition_by, mode="overwrite")
-        return
+    if full_table is not None and stored is not None:
+        parts = [df.select(*partition_by).distinct() for df in (touched, stored, staged)]
+        emptied = parts[0].join(parts[1], partition_by, "left_semi").join(parts[2], partition_by, "left_anti")
+        if emptied.limit(1).count() > 0:
+            write_partitioned(stage(full_table), path, partition_by, mode="overwrite")
+            return
     (
-        staged.repartition(*partition_by)
+        _clustered(staged, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -76,25 +84,17 @@ def rewrite_partitions(
     )
 
 
-MAX_PRUNING_VALUES = 10_000
-
-
 def prune_to(table: DataFrame, touched: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``table`` in the partitions listed by ``touched``.
 
     Dynamic partition pruning does not apply when the touched list has no
-    selective filter of its own, so each partition column is first limited
-    with a static IN-list of its distinct touched values (a few dates, or up
-    to ``MAX_PRUNING_VALUES`` symbols; a longer list is skipped). The scan
-    then opens only those directories, and an exact semi join on all the
-    columns follows.
+    selective filter of its own, so the days are given to the scan as a static list
+    (as long as the calendar at most); an exact semi join on all columns follows.
     """
-    cond = F.lit(True)
-    for c in columns:
-        values = [r[0] for r in touched.select(c).distinct().limit(MAX_PRUNING_VALUES + 1).collect()]
-        if len(values) <= MAX_PRUNING_VALUES:
-            cond = cond & F.col(c).isin(values)
-    return table.filter(cond).join(touched.select(*columns).distinct(), columns, "left_semi")
+    if "trade_dt" in columns:
+        days = [r[0] for r in touched.select("trade_dt").distinct().collect()]
+        table = table.filter(F.col("trade_dt").isin(days))
+    return table.join(touched.select(*columns).distinct(), columns, "left_semi")
 
 
 def key_filter(df: DataFrame, keys: list[str]) -> DataFrame:

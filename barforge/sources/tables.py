@@ -23,6 +23,11 @@ def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """An input table with the columns and types its files have, for schema checks."""
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
 def table_path(storage_root: str, table_name: str) -> str:
     return f"{storage_root.rstrip('/')}/{table_name}"
 

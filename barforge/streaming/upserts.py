@@ -40,6 +40,14 @@ def upsert_bars(
     return touched
 
 
+ALERTS = "symbol string, trade_dt date, volume bigint, base_volume double, spike_pct double, alert boolean"
+
+
+def read_volume_alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The alerts table; its symbols are partition values and must stay text."""
+    return spark.read.schema(ALERTS).parquet(path).select(*[c.split()[0] for c in ALERTS.split(", ")])
+
+
 def refresh_volume_alerts(spark: SparkSession, gold_path: str, touched: DataFrame, alerts_path: str) -> None:
     """Recompute volume-spike rows for every symbol with a touched day (later
     days' baselines include it) and replace those symbols' partitions."""
@@ -52,9 +60,10 @@ def refresh_volume_alerts(spark: SparkSession, gold_path: str, touched: DataFram
     if not exists(spark, alerts_path):
         write_partitioned(staged, alerts_path, ["symbol"])
         return
-    kept = spark.read.parquet(alerts_path).join(symbols, "symbol", "left_anti")
+    stored = read_volume_alerts(spark, alerts_path)
+    kept = stored.join(symbols, "symbol", "left_anti")
     rewrite_partitions(
-        staged, symbols, alerts_path, ["symbol"], full_table=kept.unionByName(staged)
+        staged, symbols, alerts_path, ["symbol"], full_table=kept.unionByName(staged), stored=stored
     )
 
 

@@ -29,6 +29,13 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/barforge/{job}/{uuid.uuid4().hex}"
 
 
+def named_database(spark: SparkSession, name: str = "barforge") -> str:
+    """The database ``name``, created below the shared root if it is absent."""
+    location = f"{shared_root(spark)}/barforge/warehouse/{name}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
+
+
 def new_database(spark: SparkSession, prefix: str = "barforge") -> str:
     """Create and return a database with a fresh name, for one run's tables.
 
