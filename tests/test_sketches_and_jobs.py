@@ -146,7 +146,8 @@ def test_bronze_ingest_rerun_appends_again(spark):
     args = (f"{db}.trade", f"{run}/bronze", f"{run}/q", f"{run}/c")
     once = bronze_jobs.ingest_payloads(spark, p, *args).appended.count()
     twice = bronze_jobs.ingest_payloads(spark, p, *args).appended.count()
-    assert twice == 2 * once
+    assert twice == once  # each run returns its own rows
+    assert spark.table(args[0]).count() == 2 * once
     assert os.path.isdir(f"{run}/bronze".replace("file:", ""))
 
 
