@@ -112,9 +112,3 @@ def ingest_lag_state(
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-
-
-def event_time(bars: DataFrame) -> DataFrame:
-    """Adds ``_event``, the bar time as a TIMESTAMP for watermarks (the session
-    time zone only shifts it by a constant)."""
-    return bars.withColumn("_event", F.col("trade_timestamp").cast("timestamp"))
