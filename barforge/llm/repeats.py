@@ -188,7 +188,7 @@ def _gather(table: pa.Table) -> pa.Table:
     order = np.lexsort((places, of))
     which, first = np.unique(docs, return_index=True)
     parts = np.split(places[order], np.searchsorted(of[order], which[1:]))
-    return pa.table({"id": ids[first], "hash": hashes[first], "places": pa.array([x.astype("<i4").tobytes() for x in parts], pa.binary())})
+    return pa.table({"id": ids[first], "hash": hashes[first], "places": pa.array([_by_byte(x).tobytes() for x in parts], pa.binary())})
 
 
 for _f in (_match, _gather):
@@ -198,7 +198,7 @@ for _f in (_match, _gather):
 def _places(
     texts: DataFrame, width: int, n_names: float, start_of: Callable, length: int, opened: Callable[[bytes], bytes] = bytes
 ) -> DataFrame:
-    """``id``, ``hash`` and ``places``, all starts of the document whose name repeats."""
+    """``id``, ``hash`` and ``places`` (as steps), all starts of the document whose name repeats."""
     ranges = max(1, int(n_names / NAMES_PER_RANGE) + 1)
     packed = texts.mapInArrow(_pack(width, ranges, start_of, length, opened), NAMED)
     found = packed.groupBy("range").applyInArrow(_match, FOUND).groupBy("batch")
@@ -265,7 +265,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     )
 
     def near_starts(t: np.ndarray, batch: pa.RecordBatch, i: int) -> np.ndarray:
-        return starts_near(np.frombuffer(batch.column(3)[i].as_py(), "<i4").astype(np.int64), len(t), length)
+        return starts_near(_from_bytes(batch.column(3)[i].as_py()).astype(np.int64), len(t), length)
 
     n_near = near.agg(F.sum("size")).first()[0] or 0
     # near copies side by side have most of their names in common, which are then sent once
@@ -275,7 +275,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> tupl
     def spans(v: pa.Array) -> pa.Array:
         rows = []
         for x in v:
-            at = np.frombuffer(x.as_py(), "<i4")
+            at = _from_bytes(x.as_py())
             new = np.concatenate(([True], np.diff(at) > length))  # spans that touch are one
             rows.append({"starts": at[new].tolist(), "ends": (at[np.append(np.flatnonzero(new)[1:] - 1, len(at) - 1)] + length).tolist()})
         return pa.array(rows, pa.struct([("starts", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))]))
