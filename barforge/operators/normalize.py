@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barforge.functions import payload as P
 from barforge.schemas import BRONZE_COLUMNS
@@ -77,3 +78,25 @@ def text_rows(payloads: DataFrame) -> DataFrame:
     """
     texts = P.text_bars(F.col(_SERIES), F.col(_SYMBOL))
     return parse(payloads).select(F.inline(only_usable(texts)))
+
+
+def payload_fields(payloads: DataFrame) -> DataFrame:
+    """One row per payload and one column per top-level field found in any of them.
+
+    A field that only ever holds objects becomes a map from its keys to their text,
+    so the schema follows the provider's field names and does not grow with the
+    bars. Other fields are text. A payload that is not a JSON object is kept whole in
+    ``_corrupt_record``.
+    """
+    entry = F.explode(F.from_json("payload", "map<string,string>")).alias("name", "value")
+    found = (
+        payloads.select(entry)
+        .groupBy("name")
+        .agg(F.bool_and(F.col("value").startswith("{")).alias("nested"))
+        .orderBy("name")
+        .collect()  # one row per field name
+    )
+    nested = T.MapType(T.StringType(), T.StringType())
+    schema = T.StructType([T.StructField(r.name, nested if r.nested else T.StringType()) for r in found])
+    schema = schema.add("_corrupt_record", T.StringType())
+    return payloads.select(F.from_json("payload", schema).alias("_fields")).select("_fields.*")

@@ -1,4 +1,4 @@
-"""Retraining a next-day direction model on Gold features as days arrive."""
+"""Retraining a next-day direction model on Gold features as weeks pass."""
 
 from __future__ import annotations
 
@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from barforge.operators.features import FEATURES, gold_features
 from barforge.plans.gold_jobs import gold_rows
 from barforge.plans.storage import stage
+from barforge.sources.tables import read_input
 
-RETRAIN_DAYS = 5
 
-
-def retrain_by_day(features: DataFrame, days: list, reg: float = 0.01) -> list[tuple]:
-    """For each day D: fit a logistic regression on rows whose label was known
-    before D (next trading day earlier than D), score the rows of D, and report
-    held-out accuracy and area under ROC. Missing features count as 0."""
+def retrain_by_week(features: DataFrame, reg: float = 0.01) -> list[tuple]:
+    """For each week with labelled days: fit a logistic regression on all rows whose
+    label was known before the week, score the week's rows, and report held-out
+    accuracy and area under ROC. Missing features count as 0; a week before which
+    fewer than two classes were seen has no figures."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
     filled = features.na.fill(0.0, subset=FEATURES).filter(F.col("up_next").isNotNull())
+    filled = filled.withColumn("week", F.date_trunc("week", "trade_dt").cast("date"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="raw"),
@@ -30,36 +31,22 @@ def retrain_by_day(features: DataFrame, days: list, reg: float = 0.01) -> list[t
         ]
     )
     results = []
-    for day in days:
-        train = filled.filter(F.col("next_dt") < F.lit(day))
-        test = filled.filter(F.col("trade_dt") == F.lit(day))
-        n_train, n_test = train.count(), test.count()
-        if n_train == 0 or n_test == 0 or train.select("up_next").distinct().count() < 2:
-            results.append((day, n_train, n_test, None, None))
-            continue
-        model = pipeline.fit(train)
-        scored = model.transform(test)
-        acc = scored.agg(F.avg((F.col("prediction") == F.col("up_next")).cast("double"))).first()[0]
-        auc = None
-        if scored.select("up_next").distinct().count() == 2:
-            auc = BinaryClassificationEvaluator(labelCol="up_next").evaluate(scored)
-        results.append((day, n_train, n_test, float(acc), auc))
+    for week, n_test, classes in filled.groupBy("week").agg(F.count("*"), F.count_distinct("up_next")).orderBy("week").collect():
+        train = filled.filter(F.col("next_dt") < F.lit(week))
+        n_train, seen = train.agg(F.count("*"), F.count_distinct("up_next")).first()
+        accuracy = auc = None
+        if seen == 2:
+            scored = pipeline.fit(train).transform(filled.filter(F.col("week") == F.lit(week)))
+            accuracy = scored.agg(F.avg((F.col("prediction") == F.col("up_next")).cast("double"))).first()[0]
+            if classes == 2:
+                auc = BinaryClassificationEvaluator(labelCol="up_next").evaluate(scored)
+        results.append((week, n_train, n_test, accuracy, auc))
     return results
 
 
 def gold_feature_model_retrain(spark: SparkSession, root: str) -> DataFrame:
-    """Walk forward over the last trading days with labels, retraining each
-    day on everything known before it; one row of held-out metrics per day."""
-    features = stage(gold_features(gold_rows(spark, root)))
-    labelled_days = [
-        r["trade_dt"]
-        for r in features.filter(F.col("up_next").isNotNull())
-        .select("trade_dt")
-        .distinct()
-        .orderBy(F.col("trade_dt").desc())
-        .limit(RETRAIN_DAYS)
-        .collect()
-    ]
-    rows = retrain_by_day(features, sorted(labelled_days))
-    schema = "trade_dt date, n_train bigint, n_test bigint, accuracy double, auc double"
-    return spark.createDataFrame(rows, schema)
+    """Walk forward over all weeks with labelled days, retraining before each on
+    everything known by then; one row of held-out metrics per week."""
+    features = stage(gold_features(gold_rows(spark, root), read_input(spark, root, "earnings_reports")))
+    schema = "week date, n_train bigint, n_test bigint, accuracy double, auc double"
+    return spark.createDataFrame(retrain_by_week(features), schema)

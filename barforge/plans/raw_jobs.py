@@ -1,6 +1,6 @@
 """Raw-zone jobs: landing payloads, the cleaning job that turns landed payloads
 into a cleaned Parquet folder (once, or incrementally with a checkpoint), and
-dropping empty fields from a raw zone read with an inferred schema."""
+dropping the fields that hold no value in any document of a raw zone."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barforge import workspace
 from barforge.operators import clean, normalize
-from barforge.plans.payload_jobs import payloads, spread
+from barforge.plans.payload_jobs import payloads
+from barforge.plans.storage import stage
 from barforge.sources import raw_zone
 
 CLEAN_COLUMNS = ["trade_timestamp", "symbol", "open", "high", "low", "close", "volume"]
@@ -23,11 +24,23 @@ def raw_landing(spark: SparkSession, root: str) -> DataFrame:
     return raw_zone.read_landed(spark, zone)
 
 
+def split_landed(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cleaning step: (cleaned bars, unusable payloads with their reason).
+
+    Cleaned bars have no null or NaN in any of the seven kept columns, each distinct
+    row once. Payloads are parsed once and staged, and both results read that.
+    """
+    keys = ["object_key", "symbol", "fetched_at"]
+    text = F.when(~normalize.is_usable(), F.col("payload")).alias("payload")
+    bars = normalize.only_usable(normalize.bars_column()).alias("_bars")
+    staged = stage(normalize.parse(landed).select(*keys, "reason", text, bars))
+    rows = staged.select(F.inline("_bars")).select(*CLEAN_COLUMNS)
+    rejected = staged.filter(F.col("reason").isNotNull()).select(*keys, "reason", "payload")
+    return clean.dedup_exact(clean.drop_null_rows(rows)), rejected
+
+
 def clean_rows(landed: DataFrame) -> DataFrame:
-    """The cleaning step: bars of usable payloads, without rows that have a null
-    or NaN in any of the seven kept columns, each distinct row once."""
-    bars = normalize.normalize(landed).select(*CLEAN_COLUMNS)
-    return clean.dedup_exact(clean.drop_null_rows(bars))
+    return split_landed(landed)[0]
 
 
 def clean_zone(spark: SparkSession, zone: str, cleaned_path: str, quarantine_path: str) -> None:
@@ -36,9 +49,9 @@ def clean_zone(spark: SparkSession, zone: str, cleaned_path: str, quarantine_pat
     Unusable payloads go to the quarantine folder with their reason; they
     never stop the others.
     """
-    landed = spread(raw_zone.read_landed(spark, zone))
-    normalize.quarantine(landed, keep_payload=True).write.mode("append").parquet(quarantine_path)
-    clean_rows(landed).write.mode("append").parquet(cleaned_path)
+    rows, rejected = split_landed(raw_zone.read_landed(spark, zone))
+    rejected.write.mode("append").parquet(quarantine_path)
+    rows.write.mode("append").parquet(cleaned_path)
 
 
 def read_cleaned(spark: SparkSession, cleaned_path: str) -> DataFrame:
@@ -55,10 +68,16 @@ def raw_clean_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_new_objects(
-    spark: SparkSession, zone: str, cleaned_path: str, checkpoint: str, max_files: int | None = None
+    spark: SparkSession,
+    zone: str,
+    cleaned_path: str,
+    quarantine_path: str,
+    checkpoint: str,
+    max_files: int | None = None,
 ) -> None:
     """Clean only objects landed since the last run (the checkpoint remembers
-    which landed files were processed), then stop.
+    which landed files were processed), then stop. Unusable payloads go to the
+    quarantine folder with their reason.
 
     Each run reads the new documents as one micro-batch and removes repeats
     within it. A micro-batch is written under its own batch folder with
@@ -72,13 +91,14 @@ def clean_new_objects(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_rows(batch).withColumn("run_batch", F.lit(batch_id))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_batch")
-            .parquet(cleaned_path)
-        )
+        for rows, path in zip(split_landed(batch), (cleaned_path, quarantine_path)):
+            (
+                rows.withColumn("run_batch", F.lit(batch_id))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("run_batch")
+                .parquet(path)
+            )
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -93,25 +113,21 @@ def raw_clean_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Two scheduled runs of the cleaning job: the first over the objects landed
     by the cut-off, the second over the rest only; returns the folder's rows."""
     run = workspace.new_run_dir(spark, "raw_clean_incremental")
-    zone, cleaned, ckpt = f"{run}/raw", f"{run}/cleaned", f"{run}/checkpoint"
+    zone, cleaned, rejected, ckpt = f"{run}/raw", f"{run}/cleaned", f"{run}/quarantine", f"{run}/checkpoint"
     all_payloads = payloads(spark, root)
     raw_zone.land(all_payloads.filter(F.col("fetched_at") <= INCREMENTAL_CUTOFF), zone)
-    clean_new_objects(spark, zone, cleaned, ckpt)
+    clean_new_objects(spark, zone, cleaned, rejected, ckpt)
     raw_zone.land(all_payloads.filter(F.col("fetched_at") > INCREMENTAL_CUTOFF), zone)
-    clean_new_objects(spark, zone, cleaned, ckpt)
+    clean_new_objects(spark, zone, cleaned, rejected, ckpt)
     return read_cleaned(spark, cleaned)
 
 
 def null_field_drop(spark: SparkSession, root: str) -> DataFrame:
-    """Read landed payload documents with an inferred nested schema (one column
-    per top-level payload key), drop the columns that are null in every row and
-    write the cleaned zone; returns it read back."""
+    """Land the payloads, give each top-level field found in them a column, drop
+    the columns that are null in every row and write the cleaned zone; returns it
+    read back."""
     run = workspace.new_run_dir(spark, "null_field_drop")
-    zone = f"{run}/raw"
-    raw_zone.land(payloads(spark, root), zone)
-    texts_path = f"{run}/texts"
-    raw_zone.read_landed(spark, zone).select("payload").write.text(texts_path)
-    inferred = spark.read.json(texts_path)
-    kept = clean.drop_null_fields(inferred)
-    kept.write.mode("append").parquet(f"{run}/cleaned")
+    raw_zone.land(payloads(spark, root), f"{run}/raw")
+    fields = normalize.payload_fields(raw_zone.read_landed(spark, f"{run}/raw"))
+    clean.drop_null_fields(stage(fields)).write.mode("append").parquet(f"{run}/cleaned")
     return spark.read.parquet(f"{run}/cleaned")

@@ -7,7 +7,8 @@ import math
 
 from pyspark.sql import functions as F
 
-from barforge.operators import normalize
+from barforge.operators import clean, normalize
+from barforge.plans import raw_jobs
 from barforge.plans.payload_jobs import payload_check_array
 from barforge.schemas import QUOTE_PAYLOADS
 
@@ -106,3 +107,23 @@ def test_per_payload_checks(spark):
 def test_each_payload_parsed_once(spark):
     plan = normalize.normalize(_frame(spark, [_payload()]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json(MapType(StringType,StringType,true), payload") == 1
+
+
+def test_fields_without_a_value_are_dropped(spark):
+    texts = [
+        '{"Meta Data": {"2. Symbol": "AAA"}, "Note": null, "Error Message": null}',
+        '{"Meta Data": {"2. Symbol": "BBB"}, "Note": "made up"}',
+        "not json",
+        None,
+    ]
+    fields = normalize.payload_fields(spark.createDataFrame([(t,) for t in texts], "payload string"))
+    kept = clean.drop_null_fields(fields)
+    assert kept.columns == ["Meta Data", "Note", "_corrupt_record"]
+    rows = [tuple(r) for r in kept.collect()]
+    assert rows == [({"2. Symbol": "AAA"}, None, None), ({"2. Symbol": "BBB"}, "made up", None), (None, None, "not json"), (None, None, None)]
+
+
+def test_unusable_payloads_are_set_aside_by_the_cleaning_job(spark):
+    rows, rejected = raw_jobs.split_landed(_frame(spark, [_payload(), "not json"]))
+    assert rows.count() == 2
+    assert [(r.reason is not None, r.payload) for r in rejected.collect()] == [(True, "not json")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barforge import workspace
 from barforge.operators import requests, schema_ops
-from barforge.plans import bronze_jobs, insight_jobs, layers, model_jobs, raw_jobs, silver_jobs
+from barforge.plans import bronze_jobs, gold_jobs, insight_jobs, layers, model_jobs, raw_jobs, silver_jobs
 from barforge.plans.gold_jobs import clean_silver
 from barforge.schemas import BRONZE
 from barforge.sources import quote_source, raw_zone
@@ -121,10 +121,12 @@ def test_incremental_clean_equals_two_separate_runs(spark):
 
 def test_model_reports_held_out_accuracy(spark):
     rows = model_jobs.gold_feature_model_retrain(spark, data_dir("sf0.01")).collect()
-    assert rows
-    for r in rows:
-        assert r.n_test > 0
-        assert r.accuracy is None or 0.0 <= r.accuracy <= 1.0
+    gold = gold_jobs.daily_kpis(spark, data_dir("sf0.01"))
+    labelled = gold.count() - gold.select("symbol").distinct().count()  # a symbol's last day has no label
+    assert sum(r.n_test for r in rows) == labelled
+    assert [r.week for r in rows] == sorted({r.week for r in rows})
+    assert rows[0].n_train == 0 and rows[0].accuracy is None
+    assert all(r.n_train > 0 and 0.0 <= r.accuracy <= 1.0 for r in rows[1:])
 
 
 def test_heavy_hitters_exact_share(spark):
