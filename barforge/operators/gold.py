@@ -70,3 +70,26 @@ def latest_bar(clean: DataFrame) -> DataFrame:
         F.max(ts).alias("trade_timestamp"),
         *[F.max_by(c, ts).alias(c) for c in ["open", "high", "low", "close", "volume", "batch_id"]],
     )
+
+
+def reconcile_days(official: DataFrame, built: DataFrame) -> DataFrame:
+    """Compare the provider's daily figures with days built from minute bars.
+
+    One row per (symbol, trade_dt) of either side; measures are null where a side
+    lacks the day.
+    """
+    sides = [
+        days.select("symbol", "trade_dt", F.col("close").alias(f"{name}_close"), F.col("volume").alias(f"{name}_volume"))
+        for name, days in [("official", official), ("built", built)]
+    ]
+    apart = F.col("built_close") - F.col("official_close")
+    return sides[0].join(sides[1], ["symbol", "trade_dt"], "full").select(
+        "symbol",
+        "trade_dt",
+        "official_close",
+        "built_close",
+        "official_volume",
+        "built_volume",
+        F.try_divide(100 * apart, "official_close").alias("close_diff_pct"),
+        F.try_divide(F.col("built_volume").cast("double"), "official_volume").alias("volume_coverage"),
+    )

@@ -51,13 +51,13 @@ def bars_column(batch_id: Column | None = None) -> Column:
     return P.typed_bars(F.col(_SERIES), F.col(_SYMBOL), bid)
 
 
-def quarantine(payloads: DataFrame, keep_payload: bool = False) -> DataFrame:
+def quarantine(payloads: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Unusable payloads with the first reason that applies.
 
-    Columns: object_key, symbol, fetched_at, reason (and payload when asked,
-    so the rejected text can be stored and replayed later).
+    Columns: object_key, symbol, fetched_at, reason and those of ``keep`` (the
+    payload or the request, so that it can be stored and replayed later).
     """
-    fields = ["object_key", "symbol", "fetched_at", _REASON] + (["payload"] if keep_payload else [])
+    fields = ["object_key", "symbol", "fetched_at", _REASON, *(keep or [])]
     rejected = F.when(~is_usable(), F.array(F.struct(*[F.col(c) for c in fields])))
     return parse(payloads).select(F.inline(rejected))
 

@@ -29,6 +29,7 @@ class IngestResult:
     appended: DataFrame
     quarantined: DataFrame
     checks: DataFrame
+    outcomes: DataFrame  # per payload: object_key, reason, n_bars appended
 
 
 def ingest_payloads(
@@ -70,7 +71,9 @@ def ingest_payloads(
     usable.select("object_key", F.inline("_checks")).write.mode("append").parquet(checks_path)
 
     passing = usable if on_fail == "report" else usable.filter(~quality.any_failed(F.col("_checks")))
-    bars = passing.select(F.inline("_bars")).select(*BRONZE_COLUMNS)
+    bars = schema_ops.conform(passing.select(F.inline("_bars")), BRONZE)
+    held = F.lit(False) if on_fail == "report" else quality.any_failed(F.col("_checks"))
+    n_bars = F.when(F.col("reason").isNull() & ~held, F.size("_bars")).otherwise(0).cast("bigint")
     qualified = tables.create_partitioned_table(
         spark, *bronze_table.split("."), BRONZE, ["partition"], bronze_location
     )
@@ -79,6 +82,7 @@ def ingest_payloads(
         appended=bars,
         quarantined=spark.read.parquet(quarantine_path),
         checks=spark.read.parquet(checks_path),
+        outcomes=staged.select("object_key", "reason", n_bars.alias("n_bars")),
     )
 
 

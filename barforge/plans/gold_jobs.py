@@ -4,11 +4,13 @@ measures and alerts, late correction and the BI table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.operators import clean, gold, signals
+from barforge.operators import clean, gold, normalize, signals
 from barforge.plans import layers
 from barforge.plans.bronze_jobs import bronze
+from barforge.plans.payload_jobs import payloads
 from barforge.schemas import GOLD_COLUMNS
 from barforge.sources.tables import read_input
 
@@ -143,3 +145,12 @@ def refresh_layers(spark: SparkSession, bronze_rows: DataFrame, storage_root: st
     layers.build_silver(spark, bronze_rows, paths.silver)
     gold_df = layers.build_gold(spark, layers.read_silver(spark, paths.silver), paths.gold)
     return layers.save_bi_table(gold_df, f"{database}.bi_view", f"{storage_root}/bi_view")
+
+
+def daily_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The provider's own daily bars (stamped midnight) beside days built from
+    Bronze's minute bars, to find missing minutes and wrong closes."""
+    is_daily = F.col("trade_timestamp") == F.to_date("trade_timestamp").cast("timestamp_ntz")
+    official = clean.silver_rows(normalize.normalize(payloads(spark, root)).filter(is_daily))
+    minutes = clean.silver_rows(bronze(spark, root).filter(~is_daily))
+    return gold.reconcile_days(clean.clean_bars(official), gold.daily_kpis(clean.clean_bars(minutes)))

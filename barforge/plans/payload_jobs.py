@@ -32,7 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Unusable payloads with the first reason; stored with their text for replay."""
-    rejected = stage(normalize.quarantine(payloads(spark, root), keep_payload=True))
+    rejected = stage(normalize.quarantine(payloads(spark, root), keep=["payload"]))
     out = workspace.new_run_dir(spark, "quarantine")
     rejected.write.mode("append").parquet(out)
     return spark.read.parquet(out).select("object_key", "symbol", "fetched_at", "reason")

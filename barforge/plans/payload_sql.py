@@ -2,6 +2,7 @@
 functions: the series is the value of the second top-level key."""
 
 from barforge.plans.bronze_sql import silver_rows_sql
+from barforge.plans.check_sql import FETCH_REQUEST_PLAN_SQL
 from barforge.plans.gold_sql import daily_kpis_sql
 
 # Payloads with their quarantine reason (null when usable) and series text.
@@ -102,3 +103,41 @@ RAW_CLEAN_INCREMENTAL_SQL = f"""
 {clean_sql("(SELECT * FROM quote_payloads WHERE fetched_at <= 1713916800)")}
 UNION ALL
 {clean_sql("(SELECT * FROM quote_payloads WHERE fetched_at > 1713916800)")}"""
+
+
+def fetched_sql(requests: str) -> str:
+    """Requests with the first answer that has a body, among four tries."""
+    same = " AND ".join(
+        f"p.{c} IS NOT DISTINCT FROM r.{c}" for c in ["symbol", "api_function", "bar_interval", "output_size"]
+    )
+    return f"""
+SELECT r.*, concat_ws('/', r.symbol, r.api_function, coalesce(r.bar_interval, 'daily'), r.output_size) AS object_key,
+       1714176000 AS fetched_at,
+       (SELECT arg_min(body, attempt) FROM provider_responses p
+        WHERE {same} AND http_status = 200 AND body <> '' AND attempt <= 4) AS payload
+FROM ({requests}) r"""
+
+
+_WATCHED_SQL = fetched_sql(FETCH_REQUEST_PLAN_SQL)
+FETCH_TO_BRONZE_SQL = BRONZE_INGEST_SQL.replace("FROM quote_payloads", f"FROM ({_WATCHED_SQL})")
+
+_REJECTED_SQL = f"SELECT * FROM ({PARSED_PAYLOADS_SQL}) WHERE reason IS NOT NULL"
+_RESENT_SQL = fetched_sql(f"SELECT DISTINCT symbol, api_function, bar_interval, output_size FROM ({_REJECTED_SQL})")
+QUARANTINE_REPLAY_SQL = f"""
+WITH resent AS ({_RESENT_SQL}),
+answers AS ({PARSED_PAYLOADS_SQL.replace("FROM quote_payloads", "FROM resent")}),
+bars AS ({PAYLOAD_BARS_SQL.replace("FROM quote_payloads", "FROM resent")}),
+loaded AS (SELECT object_key, count(*) AS n FROM bars GROUP BY 1 HAVING count_if(trade_timestamp IS NULL) = 0)
+SELECT q.object_key, q.reason, a.reason AS replay_reason, coalesce(l.n, 0) AS n_bars
+FROM ({_REJECTED_SQL}) q
+JOIN answers a ON a.object_key = concat_ws('/', q.symbol, q.api_function, coalesce(q.bar_interval, 'daily'), q.output_size)
+LEFT JOIN loaded l ON l.object_key = a.object_key"""
+
+_OFFICIAL_SQL = silver_rows_sql(f"(SELECT * FROM ({PAYLOAD_NORMALIZE_SQL}) WHERE CAST(trade_timestamp AS TIME) = '00:00:00')")
+_MINUTES_SQL = silver_rows_sql("(SELECT * FROM trade_bronze WHERE CAST(trade_timestamp AS TIME) <> '00:00:00')")
+DAILY_RECONCILIATION_SQL = f"""
+SELECT symbol, trade_dt, o.close AS official_close, b.close AS built_close, o.volume AS official_volume,
+       b.volume AS built_volume, 100 * (b.close - o.close) / o.close AS close_diff_pct,
+       b.volume / nullif(o.volume, 0) AS volume_coverage
+FROM (SELECT * FROM ({_OFFICIAL_SQL}) WHERE is_valid) o FULL JOIN ({daily_kpis_sql(_MINUTES_SQL)}) b
+USING (symbol, trade_dt)"""

@@ -105,6 +105,19 @@ WATCHLIST = T.StructType(
     ]
 )
 
+PROVIDER_RESPONSES = T.StructType(
+    [
+        T.StructField("response_id", T.LongType()),
+        T.StructField("symbol", T.StringType()),
+        T.StructField("api_function", T.StringType()),
+        T.StructField("bar_interval", T.StringType()),
+        T.StructField("output_size", T.StringType()),
+        T.StructField("attempt", T.IntegerType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 CHECK_RESULT = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -120,4 +133,5 @@ TABLES = {
     "restated_bars": RESTATED_BARS,
     "earnings_reports": EARNINGS_REPORTS,
     "watchlist": WATCHLIST,
+    "provider_responses": PROVIDER_RESPONSES,
 }

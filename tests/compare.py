@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ["quote_payloads", "trade_bronze", "restated_bars", "earnings_reports", "watchlist"]
+TABLE_NAMES = ["quote_payloads", "trade_bronze", "restated_bars", "earnings_reports", "watchlist", "provider_responses"]
 
 
 def data_dir(name: str) -> str:

@@ -11,7 +11,7 @@ from barforge import workspace
 from barforge.operators import requests, schema_ops
 from barforge.plans import bronze_jobs, gold_jobs, insight_jobs, layers, model_jobs, raw_jobs, silver_jobs
 from barforge.plans.gold_jobs import clean_silver
-from barforge.schemas import BRONZE
+from barforge.schemas import BRONZE, TABLES
 from barforge.sources import quote_source, raw_zone
 from barforge.sources.tables import read_input
 from compare import data_dir, diff
@@ -54,20 +54,27 @@ def test_distinct_keys_estimate_within_five_percent(spark):
         assert abs(r.approx_keys - exact.get(r.partition, 0)) <= 0.05 * exact.get(r.partition, 0)
 
 
-def test_fetch_request_plan_and_file_transport(spark, tmp_path):
-    # Made-up provider responses for the test.
-    (tmp_path / "TIME_SERIES_INTRADAY").mkdir()
-    (tmp_path / "TIME_SERIES_INTRADAY" / "AAA.json").write_text('{"Meta Data": {"2. Symbol": "AAA"}}')
+def test_recorded_answers_follow_the_rules_for_tries(spark):
+    # Made-up watchlist and provider answers for the test.
     wl = spark.createDataFrame(
-        [(1, " AAA, ,bbb ,AAA", "TIME_SERIES_INTRADAY", "1min", "compact", True, None),
-         (2, "CCC", "TIME_SERIES_INTRADAY", "1min", "compact", None, None)],
-        read_input(spark, data_dir("sf0.001"), "watchlist").schema,
+        [(1, " AAA, ,bbb ,AAA,DDD,EEE", "TIME_SERIES_INTRADAY", "1min", "compact", True, None),
+         (2, "AAA", "TIME_SERIES_DAILY", None, "compact", True, None),
+         (3, "CCC", "TIME_SERIES_INTRADAY", "1min", "compact", None, None)],
+        TABLES["watchlist"],
     )
     plan = requests.fetch_requests(wl)
-    assert sorted(r.symbol for r in plan.collect()) == ["AAA", "bbb"]
-    got = {r.symbol: r for r in quote_source.fetch(plan, quote_source.FileTransport(str(tmp_path)), 1).collect()}
-    assert got["AAA"].http_status == 200 and got["AAA"].payload.startswith("{")
-    assert got["bbb"].http_status == 404 and got["bbb"].payload is None
+    assert sorted(r.symbol for r in plan.collect()) == ["AAA", "AAA", "DDD", "EEE", "bbb"]
+    tries = {"AAA": [(429, "wait"), (200, None), (None, None), (200, "{}")], "DDD": [(404, "no"), (200, "{}")],
+             "EEE": [(503, None)] * 4 + [(200, "{}")]}
+    rows = [(i, s, "TIME_SERIES_INTRADAY", "1min", "compact", n + 1, *answer)
+            for i, (s, answers) in enumerate(tries.items()) for n, answer in enumerate(answers)]
+    rows.append((9, "AAA", "TIME_SERIES_DAILY", None, "compact", 1, 200, "daily"))
+    answers = spark.createDataFrame(rows, TABLES["provider_responses"])
+    got = quote_source.fetch_recorded(plan, answers, 5).collect()
+    assert len({r.object_key for r in got}) == 5
+    assert {(r.symbol, r.bar_interval, r.http_status, r.payload) for r in got} == {
+        ("AAA", "1min", 200, "{}"), ("AAA", None, 200, "daily"), ("bbb", "1min", None, None),
+        ("DDD", "1min", 404, None), ("EEE", "1min", 503, None)}
 
 
 def test_landing_twice_keeps_one_document_byte_identical(spark):
