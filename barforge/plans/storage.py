@@ -2,18 +2,19 @@
 
 Without a transactional table format, a safe rewrite is: compute the new rows,
 write them once as a staged Parquet table in the shared checkpoint folder
-(so a lost executor or a rewrite of the table being read cannot corrupt them), then overwrite only the partitions that changed with Spark's dynamic
-partition overwrite.
+(so a lost executor or a rewrite of the table being read cannot corrupt them),
+then overwrite only the partitions that changed with Spark's dynamic partition
+overwrite.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from barforge import workspace
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barforge import workspace
+
 
 def stage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Materialise ``df`` as Parquet in a new folder under the shared
@@ -53,28 +54,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
 
 
 def rewrite_partitions(
-    staged: DataFrame,
-    touched: DataFrame,
-    path: str,
-    partition_by: list[str],
-    full_table: DataFrame | None = None,
-    stored: DataFrame | None = None,
+    staged: DataFrame, touched: DataFrame, path: str, partition_by: list[str], stored: DataFrame | None = None
 ) -> None:
     """Replace the ``touched`` partitions of the table at ``path`` with ``staged``.
 
     ``staged`` holds the complete new content of every touched partition.
-    Dynamic overwrite replaces only partitions that receive rows. If a touched
-    partition that has rows in ``stored`` (the table as it is) would lose them all,
-    the table is instead rewritten whole from ``full_table``, because an empty
-    partition cannot be expressed as a partition overwrite. Touched partitions
-    that never had rows don't matter.
+    Dynamic overwrite replaces only partitions that receive rows. So a touched
+    partition that has rows in ``stored`` (the table as it is) and would lose them all
+    gets one row that is null outside the partition columns, which the table's
+    reader leaves out. No other partition is written.
     """
-    if full_table is not None and stored is not None:
-        parts = [df.select(*partition_by).distinct() for df in (touched, stored, staged)]
-        emptied = parts[0].join(parts[1], partition_by, "left_semi").join(parts[2], partition_by, "left_anti")
-        if emptied.limit(1).count() > 0:
-            write_partitioned(stage(full_table), path, partition_by, mode="overwrite")
-            return
+    if stored is not None:
+        touched, stored, filled = [df.select(*partition_by).distinct() for df in (touched, stored, staged)]
+        emptied = touched.join(stored, partition_by, "left_semi").join(filled, partition_by, "left_anti")
+        staged = staged.unionByName(stage(emptied), allowMissingColumns=True)
     (
         _clustered(staged, partition_by)
         .write.mode("overwrite")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import clean, gold, signals
+from barforge.operators import clean, gold, quality, signals
 from barforge.plans import layers
-from barforge.plans.storage import exists, rewrite_partitions, stage, write_partitioned
+from barforge.plans.storage import exists, prune_to, rewrite_partitions, stage, write_partitioned
 from barforge.schemas import GOLD_COLUMNS, GOLD_PARTITIONS
 
 
@@ -44,8 +44,10 @@ ALERTS = "symbol string, trade_dt date, volume bigint, base_volume double, spike
 
 
 def read_volume_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts table; its symbols are partition values and must stay text."""
-    return spark.read.schema(ALERTS).parquet(path).select(*[c.split()[0] for c in ALERTS.split(", ")])
+    """The alerts table; its symbols are partition values and must stay text. The
+    row without a day that marks an emptied symbol is left out."""
+    columns = [c.split()[0] for c in ALERTS.split(", ")]
+    return spark.read.schema(ALERTS).parquet(path).select(*columns).filter("trade_dt is not null")
 
 
 def refresh_volume_alerts(spark: SparkSession, gold_path: str, touched: DataFrame, alerts_path: str) -> None:
@@ -60,11 +62,7 @@ def refresh_volume_alerts(spark: SparkSession, gold_path: str, touched: DataFram
     if not exists(spark, alerts_path):
         write_partitioned(staged, alerts_path, ["symbol"])
         return
-    stored = read_volume_alerts(spark, alerts_path)
-    kept = stored.join(symbols, "symbol", "left_anti")
-    rewrite_partitions(
-        staged, symbols, alerts_path, ["symbol"], full_table=kept.unionByName(staged), stored=stored
-    )
+    rewrite_partitions(staged, symbols, alerts_path, ["symbol"], stored=read_volume_alerts(spark, alerts_path))
 
 
 def run_upserts(
@@ -95,19 +93,33 @@ def run_upserts(
         raise q.exception()
 
 
+LAGS = "symbol string, trade_dt date, max_lag_seconds bigint, n_over_sla bigint"
+
+
+def read_ingest_lag(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(LAGS).parquet(path).select(*[c.split()[0] for c in LAGS.split(", ")])
+
+
 def ingest_lag_state(
     bars: DataFrame, out_path: str, checkpoint: str, sla_seconds: int = 86400, zone: str = "America/New_York"
 ) -> None:
     """Per symbol-day delay from bar time to fetch time, kept as streaming state
-    (one row per symbol-day) and written whole after each micro-batch."""
-    from barforge.operators import quality
-
-    agg = quality.ingest_lag(bars, sla_seconds, zone)
+    (one row per symbol-day). Each micro-batch rewrites only the days it changed; it
+    writes whole figures, so repeating it changes nothing."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
+        spark = batch.sparkSession
+        changed = stage(batch)
+        if not exists(spark, out_path):
+            write_partitioned(changed, out_path, ["trade_dt"])
+            return
+        days = changed.select("trade_dt").distinct()
+        stored = prune_to(read_ingest_lag(spark, out_path), days, ["trade_dt"])
+        kept = stored.join(changed, ["symbol", "trade_dt"], "left_anti")
+        rewrite_partitions(stage(kept.unionByName(changed)), days, out_path, ["trade_dt"])
 
-    q = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    agg = quality.ingest_lag(bars, sla_seconds, zone)
+    q = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:

@@ -122,6 +122,22 @@ def test_rows_without_gold_leave_other_days_alone(spark):
     assert layers.read_gold(spark, gold).count() == 3
 
 
+def test_days_that_lose_their_only_bar_leave_others_alone(spark):
+    run = workspace.new_run_dir(spark, "emptied")
+    silver, gold, alerts = (f"{run}/{x}" for x in ("silver", "gold", "alerts"))
+    first = spark.createDataFrame([bar(d, 0, symbol="0005") for d in (1, 2)] + [bar(3, 0, symbol="GONE")], BRONZE)
+    upserts.refresh_volume_alerts(spark, gold, upserts.upsert_bars(spark, first, silver, gold), alerts)
+    first_day = lambda: [f for f in spark.read.parquet(gold).inputFiles() if "trade_dt=2024-04-01" in f]
+    before = first_day()
+    bad = [bar(2, 0, symbol="0005", batch=9, low=-1.0), bar(3, 0, symbol="GONE", batch=9, low=-1.0)]
+    for _ in range(2):  # applying the same restatement again changes nothing
+        touched = upserts.upsert_bars(spark, spark.createDataFrame(bad, BRONZE), silver, gold)
+        upserts.refresh_volume_alerts(spark, gold, touched, alerts)
+        assert [(r.symbol, r.trade_dt.day) for r in layers.read_gold(spark, gold).collect()] == [("0005", 1)]
+        assert [(r.symbol, r.trade_dt.day) for r in upserts.read_volume_alerts(spark, alerts).collect()] == [("0005", 1)]
+    assert before and first_day() == before
+
+
 def test_streams_keep_every_bar_and_bucket(spark):
     """Two symbols are polled on far apart bar times; nothing counts as late."""
     run = workspace.new_run_dir(spark, "stream")
