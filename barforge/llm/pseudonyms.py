@@ -27,8 +27,18 @@ DATE = r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-ANY = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, SOCIAL, CARD))
+CARD = r"\d(?:[ -]?\d){12,18}"
+#: Digit groups in a row, up to where a value of another kind starts. A card may stand
+#: among them beside an expiry date, a security code or another number.
+RUN = rf"(?<!\d)\d(?:[ -](?!{'|'.join((EMAIL, DATE, ADDRESS, PHONE, SOCIAL))})\d|\d){{12,}}+"
+#: How issuers group card numbers, for cards beside other digits. The longer numbers
+#: come first, since a security code beside a shorter one looks alike.
+GROUPINGS = (
+    r"(?:5[06-8]|6\d)\d\d(?:[ -]\d{4}){3}[ -]\d{3}",
+    r"\d{13,19}|(?:[3-6]\d|2[2-7])\d\d(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}|[3-6]\d{7}[ -]\d{8}|[56]\d{5}[ -]\d{7,13}"
+    r"|4\d{3}(?:[ -]\d{3}){3}|[56]\d{3}[ -]\d{4}[ -]\d{5}|1\d{3}[ -]\d{5}[ -]\d{6}|[3-6]\d(?:[ -]\d\d){7}",
+)
+ANY = "|".join((EMAIL, SECRET, DATE, ADDRESS, PHONE, SOCIAL, RUN))
 
 
 def permute(values: Column, sizes: Column, key: str) -> Column:
@@ -75,6 +85,25 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
+def _is_card(value: Column) -> Column:
+    return value.rlike(f"^{CARD}$") & F.call_function("luhn_check", _digits(value))
+
+
+def _around(text: Column, pattern: Column) -> Column:
+    """The text cut into what matches the pattern and what lies between."""
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    return F.flatten(F.zip_with(F.split(text, pattern, -1), found, lambda a, b: F.array(a, F.coalesce(b, F.lit("")))))
+
+
+def _single_values(value: Column) -> Column:
+    """A run of digit groups cut into the cards in it and the digits between; any
+    other value, or a run that is one card in a grouping of its own, as it is."""
+    starts = [F.regexp_extract_all(value, F.lit(rf"(?<!\d)(?=({g})(?!\d))"), F.lit(1)) for g in GROUPINGS]
+    cards = F.array_distinct(F.filter(F.concat(*starts), _is_card))
+    pattern = F.concat(F.lit(r"(?<!\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+    return F.when(value.rlike(f"^(?:{RUN})$") & (F.size(cards) > 0), _around(value, pattern)).otherwise(F.array(value))
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last are permuted, and the last one makes the check right."""
     head = permute_text(F.left(value, F.length(value) - 1), key)
@@ -108,7 +137,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(DATE), F.when(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNotNull(), _date(value, key)).otherwise(value))
         .when(whole(ADDRESS), F.when(F.forall(F.split(value, r"\."), lambda x: x.cast("int") < 256), _address(value, key)).otherwise(value))
         .when(whole(SOCIAL) | whole(PHONE), permute_text(value, key))
-        .when(F.call_function("luhn_check", _digits(value)), _card(value, key))
+        .when(_is_card(value), _card(value, key))
         .otherwise(value)
     )
 
@@ -121,9 +150,9 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     """
     t = F.col(text)
     found = F.regexp_extract_all(t, F.lit(ANY), F.lit(0))
-    pairs = F.transform(found, lambda x: F.struct(x.alias("old"), pseudonym(x, key).alias("new")))
-    joined = F.array_join(F.flatten(F.zip_with(F.split(t, ANY, -1), F.col("_found"), lambda a, b: F.array(a, F.coalesce(b["new"], F.lit(""))))), "")
-    changed = F.size(F.filter("_found", lambda x: x["old"] != x["new"])).cast("long")
+    pairs = F.transform(found, lambda x: F.transform(_single_values(x), lambda y: F.struct(y.alias("old"), pseudonym(y, key).alias("new"))))
+    joined = F.array_join(F.flatten(F.zip_with(F.split(t, ANY, -1), F.col("_found"), lambda a, b: F.array(a, F.coalesce(F.array_join(b["new"], ""), F.lit(""))))), "")
+    changed = F.size(F.filter(F.flatten("_found"), lambda x: x["old"] != x["new"])).cast("long")
     may_hold = t.rlike("[@0-9]|(?i:token|secret|password|key)")
     return (
         documents.withColumn("_found", F.when(may_hold, pairs))

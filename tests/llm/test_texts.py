@@ -162,6 +162,38 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert other[0] != rows[0].text
 
 
+def test_cards_beside_other_numbers(spark):
+    # card numbers for testing; the numbers beside them are made up
+    card = "4111 1111 1111 1111"
+    texts = [
+        card,
+        f"{card} 12/27",
+        f"{card} 123",
+        f"12 {card}",
+        f"5678 {card} 192.0.2.17",
+        f"{card} 5500 0000 0000 0004 12",
+        f"{card} 078-05-1120",
+        "4111111111111111 123",
+        "12 4111111111111111",
+        "4111 1111 1111 1112 12/27",
+        "6200 0000 0000 0000 000",
+        "1 " * 50_000,
+        "7" * 20_000,
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rows = [r for r in sorted(pseudonyms.pseudonymise(frame, "key").collect())]
+    new = rows[0].text
+    assert [r.n_replaced for r in rows] == [1, 1, 1, 1, 2, 2, 2, 1, 1, 0, 1, 0, 0]
+    assert new != card and luhn(new)
+    assert [r.text for r in rows[1:4]] == [f"{new} 12/27", f"{new} 123", f"12 {new}"]
+    assert rows[4].text.startswith(f"5678 {new} ") and "192.0.2.17" not in rows[4].text
+    assert rows[5].text.startswith(f"{new} ") and rows[5].text.endswith(" 12") and "0004" not in rows[5].text
+    assert rows[6].text.startswith(f"{new} ") and "078-05-1120" not in rows[6].text
+    assert [r.text for r in rows[7:9]] == [f"{new.replace(' ', '')} 123", f"12 {new.replace(' ', '')}"]
+    assert [rows[i].text for i in (9, 11, 12)] == [texts[i] for i in (9, 11, 12)]
+    assert luhn(rows[10].text)
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 30).select(F.array(F.floor(F.col("id") / 30), F.col("id") % 30).alias("v"))
     moved = pairs.select(pseudonyms.permute(F.col("v"), F.array(F.lit(17).cast("long"), F.lit(30).cast("long")), "k").alias("v"))
