@@ -23,9 +23,16 @@ DAYS = (17, 4297)
 
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 SECRET = r"(?i:token|secret|password|api_?key)\s*[=:]\s*[\"'][^\"'\s]{8,}[\"']"
-DATE = r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
+DATE = (
+    r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"
+    r"|(?<![\d./-])\d{1,2}(?:/\d{1,2}/|\.\d{1,2}\.|-\d{1,2}-)(?:19|20)\d\d(?![\d/-]|\.\d)"
+)
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+PHONE = (
+    r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+    # without brackets or a plus, area code and exchange must be ones that exist: neither starts with 0 or 1
+    r"|(?<![\d.-])(?:1[ .-])?[2-9]\d\d(?:-[2-9]\d\d-|\.[2-9]\d\d\.| [2-9]\d\d[ -])\d{4}(?![\d-]|\.\d)"
+)
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"\d(?:[ -]?\d){12,18}"
 #: Digit groups in a row, up to where a value of another kind starts. A card may stand
@@ -117,12 +124,40 @@ def _address(value: Column, key: str) -> Column:
     return F.array_join(F.transform(moved, lambda x: x.cast("string")), ".")
 
 
-def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit("yyyy-MM-dd"))), F.lit(FIRST_DAY).cast("date")).cast("long")
+def _parse(value: Column, order: str) -> Column:
+    """The day that a date means, or null; any separator will do."""
+    return F.to_date(F.try_to_timestamp(F.regexp_replace(value, "[./]", "-"), F.lit(order)))
+
+
+def _other_day(day: Column, key: str) -> Column:
     low = F.lit(DAYS[1]).cast("long")
-    moved = permute(F.array(F.floor(day / low), day % low), F.array(*[F.lit(x).cast("long") for x in DAYS]), key)
+    number = F.datediff(day, F.lit(FIRST_DAY).cast("date")).cast("long")
+    moved = permute(F.array(F.floor(number / low), number % low), F.array(*[F.lit(x).cast("long") for x in DAYS]), key)
     new = F.get(moved, F.lit(0)) * low + F.get(moved, F.lit(1))
-    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int")), "yyyy-MM-dd")
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), new.cast("int"))
+
+
+def _date(value: Column, key: str) -> Column:
+    """Another date written the same way, or the value itself if no calendar has it.
+
+    The day comes first where both orders are possible. Dates that only make sense
+    with the month first are permuted among themselves: the permutation is repeated
+    until the day is again above 12, so they never meet a date of the other order.
+    """
+    year_first, day_first, month_first = (_parse(value, order) for order in ("yyyy-M-d", "d-M-yyyy", "M-d-yyyy"))
+    again = F.aggregate(
+        F.sequence(F.lit(1), F.lit(60)),
+        _other_day(month_first, key),
+        lambda day, _: F.when(F.dayofmonth(day) > 12, day).otherwise(_other_day(day, key)),
+    )
+    padded = value.rlike(r"^\d\d\D\d\d\D")
+    write = lambda day, long, short: F.when(padded, F.date_format(day, long)).otherwise(F.date_format(day, short))
+    new = (
+        F.when(value.rlike(r"^\d{4}"), F.date_format(_other_day(year_first, key), "yyyy-MM-dd"))
+        .when(day_first.isNotNull(), write(_other_day(day_first, key), "dd-MM-yyyy", "d-M-yyyy"))
+        .when(month_first.isNotNull(), write(again, "MM-dd-yyyy", "M-d-yyyy"))
+    )
+    return F.coalesce(F.replace(new, F.lit("-"), F.regexp_extract(value, r"\D", 0)), value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -134,7 +169,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(whole(EMAIL), F.concat(permute_text(name, key), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(whole(SECRET), F.concat(before, F.when(quoted.rlike("^[0-9a-fA-F]+$"), permute_text(quoted, key, True)).otherwise(permute_text(quoted, key)), F.right(value, F.lit(1))))
-        .when(whole(DATE), F.when(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).isNotNull(), _date(value, key)).otherwise(value))
+        .when(whole(DATE), _date(value, key))
         .when(whole(ADDRESS), F.when(F.forall(F.split(value, r"\."), lambda x: x.cast("int") < 256), _address(value, key)).otherwise(value))
         .when(whole(SOCIAL) | whole(PHONE), permute_text(value, key))
         .when(_is_card(value), _card(value, key))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -194,6 +195,30 @@ def test_cards_beside_other_numbers(spark):
     assert luhn(rows[10].text)
 
 
+def test_plain_phone_numbers_and_written_dates(spark):
+    # made-up numbers and dates
+    texts = [
+        "201-555-0123", "201.555.0123", "201 555 0123", "1-201-555-0123", "28/02/2001", "02/28/2001", "28.02.2001", "2/28/2001", "2001-02-28",
+        "30/02/2001", "13/13/2001", "101-555-0123", "1.201.555.01234", "4111 1111 1111 1111 201-555-0123",
+    ]
+    frame = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rows = sorted(pseudonyms.pseudonymise(frame, "key").collect())
+    assert [r.n_replaced for r in rows] == [1] * 9 + [0] * 4 + [2]
+    new = [r.text for r in rows]
+    assert all(re.sub(r"\d", "9", new[i]) == re.sub(r"\d", "9", texts[i]) for i in (*range(7), 8, 13))
+    assert new[0] == new[1].replace(".", "-") == new[2].replace(" ", "-") == new[13][20:]
+    day = datetime.strptime(new[8], "%Y-%m-%d")
+    assert datetime.strptime(new[4], "%d/%m/%Y") == datetime.strptime(new[6], "%d.%m.%Y") == day
+    assert datetime.strptime(new[5], "%m/%d/%Y") == datetime.strptime(new[7], "%m/%d/%Y")
+
+
+def test_dates_of_both_orders_never_collide(spark):
+    days = spark.range(0, 73_049, 37).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("d"))
+    texts = days.select(F.explode(F.array(F.date_format("d", "dd/MM/yyyy"), F.date_format("d", "MM/dd/yyyy"))).alias("text")).distinct()
+    new = pseudonyms.pseudonymise(texts, "key")
+    assert new.select("text").distinct().count() == texts.count()
+
+
 def test_permutation_is_one_to_one(spark):
     pairs = spark.range(17 * 30).select(F.array(F.floor(F.col("id") / 30), F.col("id") % 30).alias("v"))
     moved = pairs.select(pseudonyms.permute(F.col("v"), F.array(F.lit(17).cast("long"), F.lit(30).cast("long")), "k").alias("v"))
