@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.operators import normalize, quality, requests, schema_ops
+from barforge.operators import clean, gold, normalize, quality, requests, schema_ops
 from barforge.plans import bronze_jobs, check_jobs, layers, payload_jobs
 from barforge.schemas import BRONZE, QUOTE_PAYLOADS
 from barforge.sources import quote_source
@@ -162,6 +162,32 @@ def test_streams_keep_every_bar_and_bucket(spark):
     assert (buckets["OLD", 1, 5].close, buckets["OLD", 1, 5].n_bars, buckets["OLD", 1, 0].volume) == (99.0, 2, 25)
 
 
+def test_closed_buckets_follow_later_polls(spark):
+    """Polls return a bar again days after its bucket closed, and one poll arrives late."""
+    run = workspace.new_run_dir(spark, "revised")
+    at = lambda days: int(days * 86_400) + 1_711_965_600
+    polls = [
+        [bar(1, m, batch=at(0)) for m in range(3)],
+        [bar(2, 0, symbol="NEW", batch=at(3))],
+        [bar(3, 0, symbol="NEW", batch=at(6))],
+        [bar(1, 1, batch=at(6.5), low=1.0), bar(1, 2, batch=at(6.5))],  # one restated, one repeated
+        [bar(1, 3, batch=at(1), close=7.0)],
+        [bar(4, 0, symbol="NEW", batch=at(7))],
+    ]
+    for i, poll in enumerate(polls):
+        spark.createDataFrame(poll, BRONZE).coalesce(1).write.parquet(f"{run}/in/poll={i}")
+        stream = spark.readStream.schema(BRONZE).parquet(f"{run}/in/*")
+        query = stream_bars.resample_closed(stream).writeStream.format("parquet").option("checkpointLocation", f"{run}/c")
+        query.trigger(availableNow=True).start(f"{run}/out").awaitTermination()
+    found = stream_bars.latest_revisions(spark.read.parquet(f"{run}/out")).collect()
+    batch = gold.resample(clean.dedup_latest(spark.read.schema(BRONZE).parquet(f"{run}/in/*")), 5)
+    expected = {(r.symbol, r.trade_timestamp): r.asDict() for r in batch.collect()}
+    closed = {(r.symbol, r.trade_timestamp): r.asDict() for r in found}
+    assert len(found) == len(closed) and ("X", dt.datetime(2024, 4, 1, 10, 0)) in closed
+    assert all({c: expected[k][c] for c in row} == row for k, row in closed.items())
+    assert [r.n_bars for r in found if r.symbol == "X"] == [4]
+
+
 def test_table_reset_keeps_rows_and_text(spark):
     root = workspace.new_run_dir(spark, "reset")
     rows = [bar(1, 0, symbol="0005"), bar(1, 0, symbol="0005"), (3, None, None, None, None, None, None, None, None)]
