@@ -7,9 +7,11 @@ import re
 from dataclasses import dataclass, field
 
 #: Elements whose content is never text of the page.
-HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "canvas", "math", "title"}
+HIDDEN = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select", "textarea", "button", "canvas", "title", "noframes"}
 #: Of those, the ones that hold no markup: they last until their own end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "iframe"}
+RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "noframes"}
+#: What can stand in a page's head. Anything else, text too, ends a head left open.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "script", "style", "noscript", "noframes", "template"}
 BLOCKS = {
     "html", "body", "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "div", "dl", "dt",
     "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "legend", "li",
@@ -58,6 +60,8 @@ def parse_page(page: str, mark: str | None = None) -> tuple[list[Block], list[tu
     at, end = 0, len(page)
 
     def write(text: str) -> None:
+        if hidden == ["head"] and text.strip(" \t\n\f\r"):
+            hidden.clear()
         if not text or hidden:
             return
         if "&" in text:
@@ -88,6 +92,8 @@ def parse_page(page: str, mark: str | None = None) -> tuple[list[Block], list[tu
         if not m[2]:
             continue
         tag, closing, rest = m[2].lower(), bool(m[1]), m[3]
+        if hidden == ["head"] and not closing and tag not in IN_HEAD:
+            hidden.clear()
         if hidden:
             if closing and tag in hidden:
                 del hidden[hidden.index(tag) :]

@@ -38,6 +38,13 @@ def test_page_text_is_the_article(page_model):
     assert text.split("\n") == ["Fish & chips", "First line goes on", "Second.", "one", "two", "Last one."]
 
 
+@pytest.mark.parametrize("head", ["<head><title>T</title>", "<head><meta charset=x><style>p{}</style>\n", "<title>T</title>", "<head><title>T</title></head><body>"])
+def test_heads_left_open_end_where_the_page_starts(head):
+    for start in ("<p>", "", "<b>"):
+        _, texts = parse_page(f"{head}{start}Area <math><mi>a</mi><mo>=</mo><mn>2</mn></math> holds.")
+        assert "".join(t for _, t in texts).strip() == "Area a=2 holds."
+
+
 def test_page_text_on_unseen_layouts(page_model):
     pages = labelled_pages(150, seed=11)
     right = 0
