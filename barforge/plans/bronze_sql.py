@@ -80,3 +80,14 @@ SILVER_BUILD_SQL = silver_rows_sql("trade_bronze")
 SILVER_MERGE_SQL = silver_rows_sql(
     f"(SELECT {BAR_COLUMNS_SQL} FROM trade_bronze UNION ALL SELECT {BAR_COLUMNS_SQL} FROM restated_bars)"
 )
+
+_VALUES = ["batch_id", "open", "high", "low", "close", "volume"]
+_SAME_VALUES = " AND ".join(f"o.{c} IS NOT DISTINCT FROM n.{c}" for c in _VALUES[1:])
+SILVER_CHANGE_LOG_SQL = f"""
+SELECT n.symbol, n.trade_timestamp,
+       CASE WHEN o.symbol IS NULL THEN 'inserted' WHEN NOT ({_SAME_VALUES}) THEN 'replaced'
+            WHEN o.batch_id IS DISTINCT FROM n.batch_id THEN 'confirmed' ELSE 'ignored' END AS change,
+       u.n_updates, {", ".join(f"o.{c}" for c in _VALUES)}, {", ".join(f"n.{c}" for c in _VALUES)}
+FROM ({SILVER_MERGE_SQL}) n
+JOIN (SELECT symbol, trade_timestamp, count(*) AS n_updates FROM restated_bars GROUP BY ALL) u USING (symbol, trade_timestamp)
+LEFT JOIN ({SILVER_BUILD_SQL}) o USING (symbol, trade_timestamp)"""

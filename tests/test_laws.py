@@ -132,3 +132,24 @@ def test_gate_raises_for_a_failing_batch(spark):
     with pytest.raises(quality.QualityGateError):
         quality.enforce(results.filter("batch_id = 7"), "bronze batch 7")
     quality.enforce(results.filter("batch_id = 8"), "bronze batch 8")
+
+
+def test_repeated_merge_rewrites_nothing_and_gold_follows_the_log(spark):
+    root = data_dir("sf0.001")
+    layout = layers.SilverLayout(buckets=2)
+    paths = layers.LayerPaths(workspace.new_run_dir(spark, "law_log"))
+    late = read_input(spark, root, "restated_bars")
+    layers.build_silver(spark, bronze(spark, root), paths.silver, layout=layout)
+    layers.build_gold(spark, layers.read_silver(spark, paths.silver, layout), paths.gold)
+    first = layers.merge_logged(spark, paths, late, layout)
+    silver = layers.read_silver(spark, paths.silver, layout)
+    assert not diff(layers.read_gold(spark, paths.gold).collect(), gold.daily_kpis(clean.clean_bars(silver)).collect())
+
+    def files():
+        return {r[0] for r in spark.read.parquet(paths.silver).select("_metadata.file_path").distinct().collect()}
+
+    before = files()
+    again = layers.merge_logged(spark, paths, late, layout)
+    assert {r.change for r in again.select("change").distinct().collect()} == {"ignored"}
+    assert files() == before
+    assert spark.read.parquet(paths.changes).count() == 2 * first.count()
