@@ -141,3 +141,17 @@ SELECT symbol, trade_dt, o.close AS official_close, b.close AS built_close, o.vo
        b.volume / nullif(o.volume, 0) AS volume_coverage
 FROM (SELECT * FROM ({_OFFICIAL_SQL}) WHERE is_valid) o FULL JOIN ({daily_kpis_sql(_MINUTES_SQL)}) b
 USING (symbol, trade_dt)"""
+
+# Bars that differ from the answer before that held them; one version per answer counts.
+_ANSWERED_BARS_SQL = f"""
+SELECT object_key, batch_id AS fetched_at, symbol, trade_timestamp, open, high, low, close, volume
+FROM ({PAYLOAD_BARS_SQL}) WHERE symbol IS NOT NULL AND trade_timestamp IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY object_key, symbol, trade_timestamp ORDER BY volume DESC NULLS LAST,
+  close DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) = 1"""
+BAR_CHANGES_SQL = f"""
+SELECT object_key, fetched_at, symbol, trade_timestamp, open, high, low, close, volume,
+       CASE WHEN before IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM (SELECT *, lag([open, high, low, close, volume]) OVER (PARTITION BY symbol, trade_timestamp
+                                                         ORDER BY fetched_at, object_key) AS before
+      FROM ({_ANSWERED_BARS_SQL}))
+WHERE before IS NULL OR before IS DISTINCT FROM [open, high, low, close, volume]"""

@@ -1,13 +1,16 @@
 """Streaming jobs against their batch forms, with restarts from checkpoints."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from barforge import workspace
 from barforge.plans import layers, payload_jobs
+from barforge.plans.payload_sql import BAR_CHANGES_SQL
 from barforge.sources import raw_zone
 from barforge.sources.tables import read_input
 from barforge.streaming import ingest, upserts
-from compare import data_dir, diff
+from compare import data_dir, diff, duckdb_rows
 
 
 def _land_in_two(spark, root, zone):
@@ -113,3 +116,26 @@ def test_stream_resample_buckets_are_consistent(spark):
     latest = clean.dedup_latest(normalize.normalize(p))
     batch = {(r.symbol, r.trade_timestamp): r for r in gold_ops.resample(latest, 5).collect()}
     assert sum(1 for r in out if (r.symbol, r.trade_timestamp) in batch) == len(out)
+
+
+def test_bar_changes_survive_restarts_at_any_position(spark):
+    """Polls stop at four fetch times and go on from there; a micro-batch whose end was
+    not recorded is repeated."""
+    from barforge.streaming import changes
+
+    root = data_dir("sf0.001")
+    run = workspace.new_run_dir(spark, "test_changes")
+    path, checkpoint = f"{run}/changes", f"{run}/checkpoint"
+    answers = f"{root}/quote_payloads.parquet"
+    times = read_input(spark, root, "quote_payloads").approxQuantile("fetched_at", [0.0, 0.3, 0.31, 0.8], 0.001)
+    for until in [*map(int, times), None, None]:
+        changes.follow_changes(spark, answers, path, checkpoint, until)
+    assert spark.read.parquet(path).select("batch").distinct().count() >= 4
+    expected = duckdb_rows(root, BAR_CHANGES_SQL)
+    assert not diff(changes.read_changes(spark, path).collect(), expected)
+
+    commits = sorted(os.listdir(f"{checkpoint}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (commits[-1], f".{commits[-1]}.crc"):  # made by this test's own run
+        os.remove(f"{checkpoint}/commits/{name}")
+    changes.follow_changes(spark, answers, path, checkpoint)
+    assert not diff(changes.read_changes(spark, path).collect(), expected)
