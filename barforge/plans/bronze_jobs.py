@@ -12,8 +12,8 @@ from barforge import workspace
 from barforge.operators import clean, normalize, quality, schema_ops
 from barforge.plans.payload_jobs import payload_check_array, payloads
 from barforge.plans.storage import stage
-from barforge.schemas import BRONZE, BRONZE_COLUMNS
-from barforge.sources import tables
+from barforge.schemas import BRONZE, BRONZE_COLUMNS, RESTATED_BARS
+from barforge.sources import checked_table, tables
 from barforge.sources.tables import read_input, read_stored
 
 AS_OF_BATCH = 1713139200  # 2024-04-15 00:00:00 UTC
@@ -133,6 +133,18 @@ def restatement_feed_load(spark: SparkSession, root: str) -> DataFrame:
     return load_restatements(spark, feed, f"{workspace.new_database(spark)}.trade", f"{run}/bronze", f"{run}/checks")
 
 
+def observed_feed_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the restatement feed source by source, each checked while it is written and
+    visible only if it passes; returns every check's result and the load's visible rows."""
+    path = f"{workspace.new_run_dir(spark, 'observed_feed_load')}/bars"
+    feed = read_input(spark, root, "restated_bars").withColumn("source", F.coalesce("source", F.lit("unnamed")))
+    for (source,) in feed.select("source").distinct().collect():  # a handful of names
+        checked_table.load_checked(feed.filter(F.col("source") == source), path, source, quality.bronze_suite(feed))
+    visible = checked_table.read_published(spark, path, RESTATED_BARS).groupBy("load").agg(F.count("*").alias("n_visible"))
+    results = checked_table.load_log(spark, path).select("load", "published", F.inline("checks"))
+    return results.join(visible, "load", "left").na.fill(0, ["n_visible"])
+
+
 def bronze_table_reset(spark: SparkSession, root: str) -> DataFrame:
     """Bronze read by name after its table and database were dropped and created
     again over the same stored files."""

@@ -209,3 +209,19 @@ joined AS (
               WHEN e.expected_type = a.actual_type THEN 'ok' ELSE 'wrong_type' END AS status
   FROM expected e FULL OUTER JOIN actual a ON e.column_name = a.column_name)
 SELECT *, NOT bool_or(status IN ('extra', 'wrong_type')) OVER () AS batch_accepted FROM joined"""
+
+# The Bronze suite per source of the restatement feed; a failed check hides all its rows.
+OBSERVED_FEED_LOAD_SQL = """
+WITH m AS (
+  SELECT coalesce(source, 'unnamed') AS load, count(*) AS n, count_if(trade_timestamp IS NULL) AS no_time,
+         count_if(batch_id IS NULL) AS no_batch, min(low) AS low
+  FROM restated_bars GROUP BY 1),
+c AS (
+  SELECT load, 'row_count' AS check_name, NULL AS column_name, n AS metric_value, if(n = 0, 'fail', 'pass') AS outcome FROM m
+  UNION ALL SELECT load, 'missing_count', 'trade_timestamp', no_time, if(no_time > 0, 'fail', 'pass') FROM m
+  UNION ALL SELECT load, 'missing_count', 'batch_id', no_batch, if(no_batch > 0, 'fail', 'pass') FROM m
+  UNION ALL SELECT load, 'schema', NULL, 0, 'pass' FROM m
+  UNION ALL SELECT load, 'min', 'low', low, if(low IS NULL OR low < 100, 'warn', 'pass') FROM m)
+SELECT load, no_time = 0 AND no_batch = 0 AS published, check_name, column_name, metric_value, outcome,
+       if(no_time = 0 AND no_batch = 0, n, 0) AS n_visible
+FROM c JOIN m USING (load)"""
