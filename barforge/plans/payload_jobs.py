@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.operators import clean, gold, normalize, quality, requests
+from barforge.operators import clean, drift, gold, normalize, quality, requests
 from barforge.plans.storage import stage
 from barforge.schemas import GOLD_COLUMNS
 from barforge.sources.tables import read_input
@@ -43,6 +43,11 @@ def payload_normalize(spark: SparkSession, root: str) -> DataFrame:
     return normalize.normalize(payloads(spark, root))
 
 
+def payload_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Every field the provider sends, with its types and the time it was seen."""
+    return drift.field_profile(payloads(spark, root))
+
+
 def payload_check_array(bars: Column) -> Column:
     """The Bronze suite on one payload's own bars, as an array of result structs.
 
@@ -115,7 +120,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an extract back as text; an unquoted empty field is null and a
     quoted empty field is the empty string (no other text is read as null)."""
     schema = ", ".join(f"{c} string" for c in CSV_COLUMNS)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("nullValue", "\u0000").csv(path)
+    options = CSV_OPTIONS | {"nullValue": "\u0000", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def fetch_request_plan(spark: SparkSession, root: str) -> DataFrame:
