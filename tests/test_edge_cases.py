@@ -49,6 +49,13 @@ def test_csv_keeps_white_space(spark):
     assert (back.trade_timestamp, back.open, back.close) == (" 2024-04-01 10:00:00 ", " 1 ", "\t2")
 
 
+def test_csv_keeps_line_breaks_and_quotes(spark):
+    texts = ["a\nb", "a\rb", "a\r\nb", 'a "b"\n', "\n", '"', "", None]
+    rows = spark.createDataFrame([(t, "X", "1", "2", "3", "4", "5") for t in texts], ", ".join(f"{c} string" for c in payload_jobs.CSV_COLUMNS))
+    path = payload_jobs.write_csv(rows, workspace.new_run_dir(spark, "test_csv"))
+    assert sorted(map(repr, (r[0] for r in payload_jobs.read_csv(spark, path).collect()))) == sorted(map(repr, texts))
+
+
 def test_watchlist_trims_all_white_space(spark):
     watch = spark.createDataFrame([("\tA \n,\t, B,A", "f", None, "full", True)], "symbols string, api_function string, bar_interval string, output_size string, enabled boolean")
     assert sorted(r.symbol for r in requests.fetch_requests(watch).collect()) == ["A", "B"]

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from barforge import workspace
@@ -139,3 +140,25 @@ def test_bar_changes_survive_restarts_at_any_position(spark):
         os.remove(f"{checkpoint}/commits/{name}")
     changes.follow_changes(spark, answers, path, checkpoint)
     assert not diff(changes.read_changes(spark, path).collect(), expected)
+
+
+def test_landing_stopped_before_its_manifest_is_ingested_once(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    run = workspace.new_run_dir(spark, "test_stopped")
+    zone, paths = f"{run}/raw", ingest.StreamPaths(f"{run}/out")
+    p = read_input(spark, root, "quote_payloads").filter("symbol <> 'QZX'").limit(12).cache()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(raw_zone, "_record", stop)
+        with pytest.raises(RuntimeError):
+            raw_zone.land(p.limit(6), zone)
+    ingest.parse_landed(spark, zone, paths)
+    assert raw_zone.read_landed(spark, zone).count() == 0
+    raw_zone.land(p, zone)
+    ingest.parse_landed(spark, zone, paths)
+    wanted = sorted(r[0] for r in p.filter("payload is not null").select("object_key").collect())
+    assert sorted(r[0] for r in spark.read.parquet(paths.table("parsed")).select("object_key").collect()) == wanted
+    assert sorted(r[0] for r in raw_zone.read_landed(spark, zone).select("object_key").collect()) == wanted
