@@ -155,3 +155,14 @@ FROM (SELECT *, lag([open, high, low, close, volume]) OVER (PARTITION BY symbol,
                                                          ORDER BY fetched_at, object_key) AS before
       FROM ({_ANSWERED_BARS_SQL}))
 WHERE before IS NULL OR before IS DISTINCT FROM [open, high, low, close, volume]"""
+
+# The tries that the watchlist's requests take, without the time they are sent at.
+_SAME_TRY = " AND ".join(f"p.{c} IS NOT DISTINCT FROM r.{c}" for c in ["symbol", "api_function", "bar_interval", "output_size"])
+CALLS_SENT_SQL = f"""
+WITH tries AS (
+  SELECT r.*, n.attempt, p.http_status, coalesce(p.http_status = 200 AND p.body <> '', false) AS has_response
+  FROM ({FETCH_REQUEST_PLAN_SQL}) r CROSS JOIN (SELECT unnest([1, 2, 3, 4]) AS attempt) n
+  LEFT JOIN provider_responses p ON {_SAME_TRY} AND p.attempt = n.attempt)
+SELECT * FROM tries
+QUALIFY coalesce(sum(has_response::INT) OVER (PARTITION BY symbol, api_function, bar_interval, output_size
+                                              ORDER BY attempt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0"""
