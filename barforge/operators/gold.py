@@ -8,7 +8,7 @@ per task and group through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -28,6 +28,40 @@ def daily_kpis(clean: DataFrame) -> DataFrame:
     return daily.withColumn("price_movement", F.col("close") - F.col("open"))
 
 
+def half_hour(ts: Column) -> Column:
+    """The start of the half-hour that holds a time."""
+    return F.window(ts, "30 minutes").start.cast("timestamp_ntz")
+
+
+def half_hours(clean: DataFrame) -> DataFrame:
+    """What each half-hour of a symbol's bars adds to its day; ``days_of`` merges it."""
+    ts = F.col("trade_timestamp")
+    return clean.withColumn("half_hour", half_hour(ts)).groupBy("symbol", "trade_dt", "half_hour").agg(
+        F.min_by("open", ts).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", ts).alias("close"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.count(F.lit(1)).alias("n_bars"),
+        F.sum("close").alias("close_sum"),
+    )
+
+
+def days_of(parts: DataFrame) -> DataFrame:
+    """``daily_kpis`` from half-hours."""
+    start = F.col("half_hour")
+    daily = parts.groupBy("symbol", "trade_dt").agg(
+        F.min_by("open", start).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", start).alias("close"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.sum("n_bars").alias("n_bars"),
+        (F.sum("close_sum") / F.sum("n_bars")).alias("avg_price"),
+    )
+    return daily.withColumn("price_movement", F.col("close") - F.col("open"))
+
+
 def trade_volume(clean: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Total volume and bar count per group, by default per symbol and day."""
     by = by or ["symbol", "trade_dt"]

@@ -190,3 +190,38 @@ def top_movers(changes: DataFrame, n: int = 10) -> DataFrame:
         .filter(F.col("rank") <= n)
         .select("trade_dt", F.col("rank").cast("int").alias("rank"), "symbol", "price_change_pct")
     )
+
+
+HORIZONS = (1, 3, 5)
+ALERT_TYPES = ("volume_spike", "price_anomaly", "pe_ratio")
+
+
+def backtest(gold: DataFrame, alerts: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """What closes did after each kind of alert, beside all symbol-days.
+
+    A return over h days is the percentage change of the close to the symbol's h-th
+    following Gold row. One row per alert type and horizon, also where nothing has a
+    return: then counts are zero and means null.
+    """
+    later = Window.partitionBy("symbol").orderBy("trade_dt")
+    outcomes = [
+        F.struct(F.lit(h).alias("horizon"), F.try_divide(100 * (F.lead("close", h).over(later) - F.col("close")), "close").alias("change"))
+        for h in horizons
+    ]
+    returns = gold.select("symbol", "trade_dt", F.array(*outcomes).alias("outcomes")).select("symbol", "trade_dt", F.inline("outcomes"))
+    returns = returns.filter(F.col("change").isNotNull())
+    up = F.avg((F.col("change") > 0).cast("double"))
+
+    def figures(count: str, mean: str, share: str) -> list:
+        return [F.count("*").alias(count), F.avg("change").alias(mean), up.alias(share)]
+
+    base = returns.groupBy("horizon").agg(*figures("n_days", "base_return_pct", "base_up_share"))
+    after = returns.join(alerts.select("symbol", "trade_dt", "alert_type"), ["symbol", "trade_dt"])
+    after = after.groupBy("alert_type", "horizon").agg(*figures("n_alerts", "mean_return_pct", "up_share"))
+    kinds = gold.sparkSession.createDataFrame([(a, h) for a in ALERT_TYPES for h in horizons], "alert_type string, horizon int")
+    return (
+        kinds.join(after, ["alert_type", "horizon"], "left")
+        .join(base, "horizon", "left")
+        .na.fill(0, ["n_alerts", "n_days"])
+        .select("alert_type", "horizon", "n_alerts", "mean_return_pct", "up_share", "n_days", "base_return_pct", "base_up_share")
+    )

@@ -11,6 +11,7 @@ from barforge.operators import clean, gold, normalize, signals
 from barforge.plans import layers
 from barforge.plans.bronze_jobs import bronze
 from barforge.plans.payload_jobs import payloads
+from barforge.plans.storage import stage, write_partitioned
 from barforge.schemas import GOLD_COLUMNS
 from barforge.sources.tables import read_input
 
@@ -114,6 +115,26 @@ def gold_late_correction(spark: SparkSession, root: str) -> DataFrame:
     return corrected
 
 
+def gold_half_hour_correction(spark: SparkSession, root: str, buckets: int = 2) -> DataFrame:
+    """Gold after merging the restatement feed, corrected through stored half-hours, so
+    that a late bar costs the reading of its half-hour and not of its day."""
+    layout = layers.SilverLayout(buckets)
+    paths = layers.LayerPaths(workspace.new_run_dir(spark, "gold_half_hour_correction"))
+    layers.build_silver(spark, bronze(spark, root), paths.silver, layout=layout)
+    parts = gold.half_hours(clean.clean_bars(layers.read_silver(spark, paths.silver, layout)))
+    write_partitioned(parts, paths.half_hours, ["trade_dt"])
+    write_partitioned(gold.days_of(layers.read_half_hours(spark, paths.half_hours)).select(*GOLD_COLUMNS), paths.gold, ["trade_dt"])
+    changes = layers.merge_changes(spark, paths.silver, read_input(spark, root, "restated_bars"), layout)
+    return layers.correct_by_half_hour(spark, paths, changes, layout)
+
+
+def signal_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What closes did one, three and five trading days after each kind of alert,
+    beside all days."""
+    daily = stage(gold_rows(spark, root))
+    return signals.backtest(daily, signals.alert_feed(daily, read_input(spark, root, "earnings_reports")))
+
+
 def bi_view_refresh(spark: SparkSession, root: str) -> DataFrame:
     """BI table before and after a late correction: rows of every symbol with a
     touched day are recomputed, the others are kept."""

@@ -116,3 +116,21 @@ MEDALLION_REFRESH_SQL = BI_VIEW_SQL
 
 GOLD_LATE_CORRECTION_SQL = daily_kpis_sql(SILVER_MERGE_SQL)
 BI_VIEW_REFRESH_SQL = bi_view_sql(GOLD_LATE_CORRECTION_SQL)
+
+_RETURNS_SQL = " UNION ALL ".join(
+    f"""SELECT symbol, trade_dt, {h} AS horizon,
+    100 * (lead(close, {h}) OVER (PARTITION BY symbol ORDER BY trade_dt) - close) / close AS change FROM gold"""
+    for h in (1, 3, 5)
+)
+SIGNAL_BACKTEST_SQL = f"""
+WITH gold AS ({DAILY_KPIS_SQL}), alerts AS ({SIGNAL_ALERTS_SQL}),
+returns AS (SELECT * FROM ({_RETURNS_SQL}) WHERE change IS NOT NULL),
+kinds AS (SELECT unnest(['volume_spike', 'price_anomaly', 'pe_ratio']) AS alert_type)
+SELECT k.alert_type, h.horizon, count(r.change), avg(r.change), avg((r.change > 0)::INT),
+       any_value(b.n), any_value(b.mean), any_value(b.up)
+FROM kinds k CROSS JOIN (SELECT unnest([1, 3, 5]) AS horizon) h
+LEFT JOIN (SELECT a.alert_type, r.* FROM returns r JOIN alerts a USING (symbol, trade_dt)) r
+  ON r.alert_type = k.alert_type AND r.horizon = h.horizon
+LEFT JOIN (SELECT horizon, count(*) AS n, avg(change) AS mean, avg((change > 0)::INT) AS up FROM returns GROUP BY 1) b
+  ON b.horizon = h.horizon
+GROUP BY ALL"""

@@ -153,3 +153,16 @@ def test_repeated_merge_rewrites_nothing_and_gold_follows_the_log(spark):
     assert {r.change for r in again.select("change").distinct().collect()} == {"ignored"}
     assert files() == before
     assert spark.read.parquet(paths.changes).count() == 2 * first.count()
+
+
+def test_second_backfill_recovers_nothing(spark):
+    from barforge.plans import gap_jobs
+    from barforge.plans.payload_jobs import payloads
+    from barforge.sources.tables import read_table, write_table
+
+    root, run = data_dir("sf0.001"), workspace.new_run_dir(spark, "law_backfill")
+    rows = bronze(spark, root).filter("minute(trade_timestamp) % 7 <> 3")  # more gaps to fill
+    write_table(rows, run, "trade", mode="overwrite", partition_by=["partition"])
+    first = gap_jobs.backfill(spark, run, "trade", payloads(spark, root)).agg(F.sum("n_recovered")).first()[0]
+    assert first > 0 and read_table(spark, run, "trade", BRONZE).count() == rows.count() + first
+    assert gap_jobs.backfill(spark, run, "trade", payloads(spark, root)).filter("n_recovered > 0").count() == 0
