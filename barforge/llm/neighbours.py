@@ -36,6 +36,10 @@ class Router:
     out: np.ndarray
     probes: int
 
+    @property
+    def parts(self) -> int:
+        return self.out.shape[1]
+
     def scores(self, x: np.ndarray) -> np.ndarray:
         return _forward(x - self.centre, self.hidden, self.out)[1]
 
@@ -209,7 +213,22 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 5, parts: int | None
         return F.explode(F.arrow_udf(parts_of, "array<int>")("vector"))
 
     index = stage(vectors.filter(fits).select("vec_id", "vector", route(1).alias("part")), "index")
-    asked = stage(queries.filter(fits).select(F.col("vec_id").alias("query_id"), "vector", route(router.probes).alias("part")), "queries")
+    queries = queries.filter(fits).select(F.col("vec_id").alias("query_id"), "vector")
+    found = _ranked(index, stage(queries.withColumn("part", route(router.probes)), "queries"), k)
+    if router.probes >= router.parts:
+        return found
+    # Copies can crowd the parts that a query is sent to; those that found too few are sent to all.
+    found = stage(found, "found")
+    served = found.filter(F.col("rank") == k).select("query_id")
+    short = stage(queries.join(served, "query_id", "left_anti"), "queries")
+    if short.isEmpty():
+        return found
+    everywhere = short.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(router.parts - 1))))
+    return found.join(served, "query_id", "left_semi").unionByName(_ranked(index, everywhere, k))
+
+
+def _ranked(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest vectors of each query in the parts that it is sent to."""
     blocks = lambda df, name: df.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name))
     grid = F.broadcast(blocks(index, "n_c").join(blocks(asked, "n_q"), "part"))  # one row for each part
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))

@@ -79,7 +79,7 @@ class PageWriter:
             body = f"<li>{body}</li>"
         return f"<{tag}{attributes}{mark}>{body}</{tag}>"
 
-    def article(self) -> str:
+    def article_parts(self) -> str:
         r = self.random
         parts = [f"<h1>{self.words(2, 12)}</h1>"] if r.random() < 0.8 else []
         for _ in range(r.choice([1, 2, 4, 8, 15])):
@@ -101,8 +101,19 @@ class PageWriter:
         for kind in ("advert", "share", "form", "sidebar", "comments", "notice"):
             if r.random() < 0.12:
                 parts.insert(r.randint(1, len(parts)) if kind != "comments" else len(parts), self.other(kind, " data-other"))
-        tag = r.choice(["article", "main", "div", "section"])
-        return f"<{tag}{self.attributes(ARTICLE, 0.7 if tag in ('article', 'main') else 0.15)} data-main>{''.join(parts)}</{tag}>"
+        return "".join(parts)
+
+    def article(self) -> str:
+        parts = self.article_parts()
+        tag = self.random.choice(["article", "main", "div", "section"])
+        return f"<{tag}{self.attributes(ARTICLE, 0.7 if tag in ('article', 'main') else 0.15)} data-main>{parts}</{tag}>"
+
+    def plain_page(self) -> str:
+        """An article that stands in the body itself, alone or among other parts."""
+        r = self.random
+        above = [self.other(k, " data-other") for k in ("notice", "header", "menu", "advert") if r.random() < 0.3]
+        below = [self.other(k, " data-other") for k in ("share", "comments", "sidebar", "form", "footer") if r.random() < 0.3]
+        return f"<html><head><title>{self.words(1, 8)}</title></head><body data-main>{''.join(above)}{self.article_parts()}{''.join(below)}</body></html>"
 
     def page(self) -> str:
         r = self.random
@@ -118,4 +129,4 @@ class PageWriter:
 
 def labelled_pages(n: int, seed: int = 7) -> list[str]:
     writer = PageWriter(seed)
-    return [writer.page() for _ in range(n)]
+    return [writer.plain_page() if i % 5 == 4 else writer.page() for i in range(n)]

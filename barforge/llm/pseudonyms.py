@@ -21,7 +21,8 @@ FIRST_DAY = "1900-01-01"
 #: Days from 1900 to 2099, as a product of two factors for the two halves.
 DAYS = (17, 4297)
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+#: With the lengths that addresses can have, so that no text makes a search long or deep.
+EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,63}"
 SECRET = r"(?i:token|secret|password|api_?key)\s*[=:]\s*[\"'][^\"'\s]{8,}[\"']"
 DATE = (
     r"(?<![\d.-])(?:19|20)\d\d-\d\d-\d\d(?![\d-])"

@@ -1,5 +1,6 @@
 """Page text, chat formatting, pseudonyms and nearest neighbours."""
 
+import time
 import hashlib
 import random
 import re
@@ -56,6 +57,21 @@ def test_page_text_on_unseen_layouts(page_model):
     assert right >= 0.95 * len(pages)
 
 
+@pytest.mark.parametrize("around", ["", "<nav><a href='#'>Home</a> <a href='#'>News</a></nav>"])
+@pytest.mark.parametrize("paragraphs", [1, 5])
+def test_articles_that_stand_in_the_body_itself(page_model, around, paragraphs):
+    lines = [f"This is paragraph {i} of a plain page, which has no element of its own for the article." for i in range(paragraphs)]
+    page = f"<html><head><title>Plain</title></head><body>{around}{''.join(f'<p>{x}</p>' for x in lines)}</body></html>"
+    assert page_text.extract_pages([page], page_model) == ["\n".join(lines)]
+
+
+@pytest.mark.parametrize("piece", ["<a", '<a title="x ', "<!", "<a b='", "<script>", "<", "<a/>"])
+def test_a_megabyte_of_open_markup_is_read_at_once(piece):
+    begun = time.monotonic()
+    parse_page(piece * (1_000_000 // len(piece)))
+    assert time.monotonic() - begun < 20
+
+
 def test_no_block_is_kept_without_its_parent(page_model):
     rng = np.random.default_rng(1)
     blocks, _ = parse_page(PAGE)
@@ -202,6 +218,15 @@ def test_cards_beside_other_numbers(spark):
     assert luhn(rows[10].text)
 
 
+def test_long_texts_without_gaps_are_searched_at_once(spark):
+    """Made-up texts that look like the beginning of a value all along."""
+    pieces = ["a1", "x@a.a.a.", "a.", "1", "1 ", "12-", "x@", "+1 "]
+    frame = spark.createDataFrame([(i, p * (1_000_000 // len(p))) for i, p in enumerate(pieces)], "id int, text string").repartition(8)
+    begun = time.monotonic()
+    assert pseudonyms.pseudonymise(frame, "key").filter("length(text) > 900000").count() == len(pieces)
+    assert time.monotonic() - begun < 90
+
+
 def test_plain_phone_numbers_and_written_dates(spark):
     # made-up numbers and dates
     texts = [
@@ -258,6 +283,16 @@ def test_neighbours_recall_and_ties(spark):
     assert got[100] == [101, 102, 103, 104, 105] and got[150][:3] == [100, 101, 102]
 
 
+def test_queries_in_a_crowd_of_copies_find_enough(spark):
+    rng = np.random.default_rng(8)
+    crowd = np.ones(16) + 0.001 * rng.standard_normal((900, 16))
+    x = np.concatenate([crowd, rng.standard_normal((100, 16))])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>")
+    found = neighbours.search(frame, frame.filter("vec_id % 10 = 0 or vec_id >= 900"), k=5)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {5}
+    assert found.select("query_id").distinct().count() == 90 + 100
+
+
 def test_neighbours_of_few_and_no_rows(spark):
     frame = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 1.0])], "vec_id long, vector array<float>")
     assert [(r.query_id, r.rank, r.vec_id) for r in neighbours.search(frame, frame.filter("vec_id = 1")).collect()] == [(1, 1, 2)]
