@@ -14,9 +14,9 @@ def read_corpus(spark: SparkSession, table_root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{table_root.rstrip('/')}/{name}.parquet")
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` once to a new folder below the shared checkpoint folder and
     read it back, so that later steps depend on files and not on its lineage."""
     path = workspace.new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
