@@ -26,7 +26,8 @@ def jobs() -> dict:
             continue
         module = importlib.import_module(f"barforge.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            if fn.__module__ == module.__name__ and list(inspect.signature(fn).parameters) == ["spark", "root"]:
+            needed = [p.name for p in inspect.signature(fn).parameters.values() if p.default is p.empty]
+            if fn.__module__ == module.__name__ and needed == ["spark", "root"]:
                 found[name] = fn
     return found
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.plans import bronze_sql, compaction, layers
+from barforge.plans import bronze_sql, compaction_jobs, layers
 from barforge.plans.bronze_jobs import bronze
 from barforge.schemas import BRONZE
 from barforge.sources.tables import read_table, write_table
@@ -15,11 +15,11 @@ def test_silver_keeps_its_rows_and_lookups_skip_most_blocks(spark):
     path = f"{workspace.new_run_dir(spark, 'test_compaction')}/silver"
     layout = layers.SilverLayout(buckets=1)
     layers.build_silver(spark, bronze(spark, root), path, layout=layout)
-    compaction.compact_silver(spark, path, layout)
+    compaction_jobs.compact_silver(spark, path, layout)
     stored = spark.read.parquet(path)
     assert not diff(stored.collect(), duckdb_rows(root, bronze_sql.SILVER_BUILD_SQL))
 
-    found = compaction.blocks_per_lookup(stored, ["symbol", "trade_dt"]).collect()
+    found = compaction_jobs.blocks_per_lookup(stored, ["symbol", "trade_dt"]).collect()
     spans = stored.groupBy(F.col("_metadata.file_path")).agg(*[f(c).cast("string") for c in ("symbol", "trade_dt") for f in (F.min, F.max)]).collect()
     for r in found:
         at = 1 if r.lookup == "symbol" else 3
@@ -34,6 +34,6 @@ def test_bronze_compaction_twice_changes_nothing(spark):
     root, run = data_dir("odd"), workspace.new_run_dir(spark, "test_compaction")
     write_table(bronze(spark, root), run, "trade", mode="overwrite", partition_by=["partition"])
     for _ in range(2):
-        compaction.compact_bronze(spark, run, "trade", compaction.COMPACTED_DAYS)
+        compaction_jobs.compact_bronze(spark, run, "trade", compaction_jobs.COMPACTED_DAYS)
         got = read_table(spark, run, "trade", BRONZE).collect()
-        assert not diff(got, duckdb_rows(root, compaction.BRONZE_COMPACTION_SQL))
+        assert not diff(got, duckdb_rows(root, compaction_jobs.BRONZE_COMPACTION_SQL))
