@@ -35,7 +35,8 @@ NAMES_PER_RANGE = 2_000_000
 #: Names that a task holds at a time, about.
 NAMES_PER_BATCH = 1_000_000
 
-_SEGMENT = 1 << 20
+#: Bytes whose sums are taken at a time; these fit a core's cache.
+_SEGMENT = 1 << 16
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -81,6 +82,12 @@ def starts_near(sampled: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.flatnonzero(np.cumsum(edge)[: max(0, n - length + 1)] > 0)
 
 
+def _give_back() -> None:
+    """Return freed memory to the system; else workers keep the most they ever used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 #: Places are packed: ``docs`` numbers the documents of a batch, ``counts`` says how many places each has.
 PACKED = ("places", "docs", "ids", "hashes", "counts")
 NAMED = "range int, width int, names binary, batch long, " + ", ".join(f"{c} binary" for c in PACKED)
@@ -149,14 +156,18 @@ def _pack(width: int, ranges: int, start_of: Callable, length: int, opened: Call
                 if held > NAMES_PER_BATCH:
                     yield deal(named, ids, hashes)
                     named, held = [], 0
+                    _give_back()
             if named:
                 yield deal(named, ids, hashes)
+            named = []
+            _give_back()
 
     return pack
 
 
 def _match(table: pa.Table) -> pa.Table:
     """Sort the names of a range; return the places whose name has an equal neighbour."""
+    _give_back()  # what the group before has left
     rows = table.to_pylist()
     names = np.concatenate([np.frombuffer(r["names"], f"<u{r['width']}") for r in rows])
     order = np.argsort(names, kind="stable")
@@ -181,6 +192,7 @@ def _match(table: pa.Table) -> pa.Table:
 
 def _gather(table: pa.Table) -> pa.Table:
     """Put the places of each document of a batch together again."""
+    _give_back()
     rows = table.to_pylist()
     every = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
     docs, ids, hashes, counts = (every(c, t) for c, t in (("docs", "<i4"), ("ids", "<i8"), ("hashes", "<i8"), ("counts", "<i4")))
