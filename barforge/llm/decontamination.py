@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.corpus import read_corpus, stage
+from barforge.llm.corpus import free_name, read_corpus, stage
 from barforge.llm.fm_index import FMIndex
 
 WINDOW_WORDS = 10
@@ -135,12 +135,12 @@ def _finder(wanted) -> Column:
     return F.arrow_udf(find, FOUND)
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Add ``leaks`` to the documents: their word count, the merged spans of words
+def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, name: str = "leaks") -> DataFrame:
+    """Add a column ``name`` to the documents: their word count, the merged spans of words
     (``starts``, ``ends``) that occur in benchmark phrases, and the items' ids.
 
-    A null text has no words. Null item ids count as an empty id. A column named
-    ``leaks`` is replaced. Phrases beyond ``PHRASES_PER_PASS`` are searched in
+    A null text has no words. Null item ids count as an empty id. A column of
+    that name is replaced. Phrases beyond ``PHRASES_PER_PASS`` are searched in
     further passes, with the documents written in between.
     """
     rows = stage(phrases(benchmark, window), "phrases")
@@ -150,10 +150,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_
         part = rows.filter(F.pmod(F.xxhash64("item", "phrase"), F.lit(passes)) == i)
         found = _finder(documents.sparkSession.sparkContext.broadcast([tuple(x) for x in part.collect()]))
         if i == 0:
-            documents = documents.withColumn("leaks", found(text))
+            documents = documents.withColumn(name, found(text))
         else:
-            documents = stage(documents, "leaks").withColumn("more", found(text))
-            documents = documents.withColumn("leaks", _merge(F.col("leaks"), F.col("more"))).drop("more")
+            more = free_name(documents, "_more")
+            documents = stage(documents, "leaks").withColumn(more, found(text))
+            documents = documents.withColumn(name, _merge(F.col(name), F.col(more))).drop(more)
     return documents
 
 
@@ -207,16 +208,18 @@ def document_leaks(spark: SparkSession, table_root: str) -> DataFrame:
 
 def remove_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents with all benchmark passages cut out of their texts; ``n_chars``
-    follows the text where it is cut, other columns are unchanged."""
+    follows the text where it is cut, other columns are unchanged. Null texts stay
+    null; each row is cut by itself, so rows may repeat or lack an id."""
 
     def cut(text: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         rows = zip(text.to_pylist(), starts.to_pylist(), ends.to_pylist())
         return pa.array([None if t is None else cut_words(t, a or [], b or []).decode() for t, a, b in rows], pa.string())
 
-    found = find_leaks(documents, benchmark)
-    short = F.arrow_udf(cut, "string")(F.col("text").cast("binary"), "leaks.starts", "leaks.ends")
+    leaks = free_name(documents, "_leaks")
+    found = find_leaks(documents, benchmark, name=leaks)
+    short = F.arrow_udf(cut, "string")(F.col("text").cast("binary"), f"{leaks}.starts", f"{leaks}.ends")
     changed = found.withColumn("text", short)
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("leaks.n_hit") > 0, length).otherwise(F.col("n_chars")))
+        changed = changed.withColumn("n_chars", F.when(F.col(f"{leaks}.n_hit") > 0, length).otherwise(F.col("n_chars")))
     return changed.select(*documents.columns)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.deploy import ship_package
-from barforge.llm.corpus import read_corpus, stage
+from barforge.llm.corpus import free_name, numbered, read_corpus, stage
 
 #: Weights of the sources in name order, repeating.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -70,7 +70,7 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
     Large documents come first, so that the open one tends to be small. The draws
     depend on the group and its rows alone, and so repeat on every run.
     """
-    rows = rows.sort_values(["size", "doc_id", "copies"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
+    rows = rows.sort_values(["size", "doc_id", "row"], ascending=[False, True, True], kind="stable").reset_index(drop=True)
     first = rows.iloc[0]
     draw = random.Random(f"{first['source']}/{first['part']}/{len(rows)}/{first['doc_id']}").random
     size, chance = rows["size"].tolist(), rows["chance"].tolist()
@@ -98,16 +98,16 @@ def settle(rows: pd.DataFrame) -> pd.DataFrame:
 def round_copies(rows: DataFrame) -> DataFrame:
     """Turn ``copies`` (a fraction) of every row into a whole number of copies.
 
-    ``rows`` has ``doc_id``, ``source``, ``size``, ``n_rows`` (of the source) and
-    ``copies``. Groups of a bounded number of rows are settled in parallel; the
+    ``rows`` has ``doc_id``, ``row`` (which tells repeated ids apart), ``source``,
+    ``size``, ``n_rows`` (of the source) and ``copies``. Groups of a bounded number of rows are settled in parallel; the
     one document that each leaves open goes to the next level of the tree. The
     last open document of a source goes to the nearer side.
     """
-    columns = "doc_id long, source string, size long, part long, parts long, base long, chance double, copies double"
+    columns = "doc_id long, row long, source string, size long, part long, parts long, base long, chance double, copies double"
     parts = F.ceil(F.col("n_rows") / GROUP_ROWS)
     level = rows.select(
-        "doc_id", "source", "size",
-        F.pmod(F.xxhash64("doc_id", "size"), parts).alias("part"),
+        "doc_id", "row", "source", "size",
+        F.pmod(F.xxhash64("doc_id", "size", F.when(F.col("doc_id").isNull(), F.col("row"))), parts).alias("part"),
         parts.alias("parts"),
         F.floor("copies").alias("base"),
         (F.col("copies") - F.floor("copies")).alias("chance"),
@@ -135,23 +135,24 @@ def word_count(text: str = "text") -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def mix(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``times``
+def mix(documents: DataFrame, row: str | None = None) -> DataFrame:
+    """``doc_id``, ``row``, ``source``, ``size``, ``source_size``, ``target`` and ``times``
     (how often the mix repeats the document: 0, 1 or 2) for every row.
 
     Documents without words carry nothing and are taken 0 times. Rows without a
     source form one source, the last in order. Rows without an id, and rows that
-    repeat, are each a document.
+    repeat, are each a document; the column named by ``row`` tells which is which.
     """
+    number = F.col(row) if row else F.monotonically_increasing_id()
     ship_package(documents.sparkSession)
-    sizes = stage(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+    sizes = stage(documents.select("doc_id", number.alias("row"), "source", word_count().alias("size")), "sizes")
     targets = source_targets(sizes).withColumnRenamed("source", "_source")
     rows = sizes.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     rows = rows.withColumn("copies", F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
-    rounded = round_copies(rows).select("doc_id", "source", "size", "times")
+    rounded = round_copies(rows).select("doc_id", "row", "source", "size", "times")
     return (
         rounded.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .select("doc_id", "source", "size", "source_size", "target", "times")
+        .select("doc_id", "row", "source", "size", "source_size", "target", "times")
     )
 
 
@@ -163,10 +164,15 @@ def document_mix(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def take_mix(documents: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is taken, columns unchanged."""
-    times = mix(documents).filter("times > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("times").alias("_times"))
+    """The documents of the mix, each as often as it is taken, columns unchanged.
+
+    Every row counts by itself, also where ids are absent or repeat.
+    """
+    rows, row = numbered(documents)
+    times, copy = free_name(documents, "_times"), free_name(documents, "_copy")
+    taken = mix(rows, row).filter("times > 0").select(F.col("row").alias(row), F.col("times").alias(times))
     return (
-        documents.join(times, F.col("doc_id").eqNullSafe(F.col("_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        rows.join(taken, row)
+        .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times))))
         .select(*documents.columns)
     )

@@ -9,6 +9,7 @@ and different values never collide.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 
 from barforge.llm.corpus import read_corpus
 
+#: Names the session's setting that holds the secret key.
+KEY_SETTING = "spark.barforge.pseudonyms.key"
 ROUNDS = 8
 FIRST_DAY = "1900-01-01"
 #: Days from 1900 to 2099, as a product of two factors for the two halves.
@@ -198,7 +201,12 @@ def pseudonymise(documents: DataFrame, key: str, text: str = "text") -> DataFram
     )
 
 
-def document_pseudonyms(spark: SparkSession, table_root: str, key: str = "corpus") -> DataFrame:
-    """Every document with personal data replaced by pseudonyms."""
+def document_pseudonyms(spark: SparkSession, table_root: str) -> DataFrame:
+    """Every document with personal data replaced by pseudonyms.
+
+    The key is the session's setting ``spark.barforge.pseudonyms.key``. Without it
+    each call draws a key of its own, so that nobody can undo the pseudonyms.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
     documents = read_corpus(spark, table_root, "documents")
     return pseudonymise(documents, key).select("doc_id", "text", "n_replaced")

@@ -1,11 +1,11 @@
 """Sharding documents by a weighted hash tree of regions, racks and shards.
 
-Every shard draws a number for every document: an exponential variate from a
-hash of both, divided by the shard's weight. A rack's draw is the smallest of its
-shards' draws and a region's the smallest of its racks'; such a minimum is
-distributed as one draw with the summed weight. A document descends to the child
-with the smallest draw at each level. Changing a shard's weight changes draws
-only on the path above it, so documents move only into or out of that shard.
+A document descends the tree from the top. At each level every child draws a
+number for it, an exponential variate from a hash of the document and the child's
+place, divided by the weight below the child; the smallest draw wins. Only the
+draws on the way down are made. Where a weight changes, documents move into, out
+of or within the region whose weight changed, and between all others none moves.
+A shard that opens a region of its own takes documents only into itself.
 """
 
 from __future__ import annotations
@@ -30,9 +30,29 @@ def shard_tree(shards: int, racks: int = RACKS_PER_REGION, width: int = SHARDS_P
     return [all_racks[i : i + racks] for i in range(0, len(all_racks), racks)]
 
 
-def _draw(key: Column, shard: int, weight: float) -> Column:
-    fraction = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11).cast("double") + 0.5) / float(2**53)
-    return F.struct((-F.log(fraction) / weight).alias("draw"), F.lit(shard).alias("shard"))
+def _descend(key: Column, tree: list, weights: Sequence[float], path: tuple[int, ...] = ()) -> Column:
+    """The shard below ``tree`` that the key gets to; ``path`` is the way to ``tree``."""
+
+    def total(node: list | int) -> float:
+        return sum(map(total, node)) if isinstance(node, list) else weights[node]
+
+    open_ = [(i, child) for i, child in enumerate(tree) if total(child) > 0]
+    below = [_descend(key, c, weights, (*path, i)) if isinstance(c, list) else F.lit(c) for i, c in open_]
+    if len(open_) == 1:
+        return below[0]
+    draws = []
+    for i, child in open_:
+        place = F.lit("/".join(map(str, (*path, i))))
+        fraction = (F.shiftrightunsigned(F.xxhash64(key, place), 11).cast("double") + 0.5) / float(2**53)
+        draws.append(F.struct((-F.log(fraction) / total(child)).alias("draw"), F.lit(i).alias("child")))
+    # the draws are made once, bound to a name, and one branch is followed
+    return F.element_at(
+        F.transform(
+            F.array(F.least(*draws)["child"]),
+            lambda chosen: F.coalesce(*[F.when(chosen == i, shard) for (i, _), shard in zip(open_, below)]),
+        ),
+        1,
+    )
 
 
 def shard_of(key: str, shards: int, weights: Sequence[float] | None = None) -> Column:
@@ -40,14 +60,7 @@ def shard_of(key: str, shards: int, weights: Sequence[float] | None = None) -> C
 
     Shards of weight 0 get nothing. A null key is a key like any other.
     """
-    weights = weights or [1.0] * shards
-    smallest = lambda draws: F.least(*draws) if len(draws) > 1 else draws[0]
-    regions = []
-    for region in shard_tree(shards):
-        racks = [[_draw(F.col(key), s, weights[s]) for s in rack if weights[s] > 0] for rack in region]
-        if racks := [smallest(rack) for rack in racks if rack]:
-            regions.append(smallest(racks))
-    return smallest(regions)["shard"]
+    return _descend(F.col(key), shard_tree(shards), weights or [1.0] * shards)
 
 
 def number_rows(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:

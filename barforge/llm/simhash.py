@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barforge.deploy import ship_package
 from barforge.llm.components import connected_components
-from barforge.llm.corpus import read_corpus, stage
+from barforge.llm.corpus import numbered, read_corpus, stage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -110,17 +110,18 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
 
 def near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` for every row: the smallest id
-    reachable over links of at most ``max_bits`` differing bits.
+    """``doc_id``, ``fp``, ``group`` and ``component_id`` for every row: the smallest id
+    reachable over links of at most ``max_bits`` differing bits. ``group`` is one
+    fingerprint of the component. Columns named in ``carry`` are kept.
 
     Equal fingerprints are collapsed first, so that copies cost one posting.
     Rows without an id get the component of their text, which is null where no
     row of it has an id. Rows that repeat stay repeated.
     """
     ship_package(documents.sparkSession)
-    rows = stage(documents.select("doc_id", fingerprint("text", shingle_words).alias("fp")), "fingerprints")
+    rows = stage(documents.select("doc_id", *carry, fingerprint("text", shingle_words).alias("fp")), "fingerprints")
     classes = rows.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(fingerprint_links(classes.select("fp"), max_bits))
     joined = (
@@ -128,8 +129,8 @@ def near_duplicates(
         .withColumn("root", F.coalesce("component", "fp"))
     )
     smallest = joined.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    members = joined.select("fp", "root").join(smallest, "root").select("fp", "component_id")
-    return rows.join(members, "fp").select("doc_id", "fp", "component_id")
+    members = joined.select("fp", "root").join(smallest, "root").select("fp", F.col("root").alias("group"), "component_id")
+    return rows.join(members, "fp").select("doc_id", *carry, "fp", "group", "component_id")
 
 
 def document_duplicates(spark: SparkSession, table_root: str) -> DataFrame:
@@ -139,8 +140,13 @@ def document_duplicates(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id;
-    documents without an id stay."""
-    found = near_duplicates(documents).filter("doc_id is null or doc_id = component_id")
-    kept = found.select(F.col("doc_id").alias("kept_id")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One row of each group of near copies, columns unchanged: the one with the
+    smallest id, or any one where no row of the group has an id.
+
+    Of rows that repeat, or share the smallest id, one stays.
+    """
+    rows, row = numbered(documents)
+    found = near_duplicates(rows, carry=(row,))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = found.groupBy("group").agg(first.alias("first")).select(f"first.{row}")
+    return rows.join(kept, row, "left_semi").select(*documents.columns)

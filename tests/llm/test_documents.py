@@ -96,12 +96,27 @@ def test_components_of_a_long_path_and_of_no_links(spark):
     assert components.connected_components(links.limit(0)).count() == 0
 
 
-def test_one_of_each_group_stays(odd_documents):
-    kept = simhash.keep_one_of_each(odd_documents.dropDuplicates(["doc_id", "text"]))
-    ids = [r.doc_id for r in kept.collect()]
+def test_one_row_of_each_group_stays(odd_documents):
+    kept = simhash.keep_one_of_each(odd_documents)
     assert kept.columns == odd_documents.columns
-    assert 0 in ids and 1 not in ids  # 1 is a copy of 0
-    assert ids.count(None) == 2
+    rows = odd_documents.collect()
+    prints = [plain_fingerprint(r.text or "") for r in rows]
+    group = list(range(len(rows)))
+    for _ in rows:
+        group = [min(group[j] for j, b in enumerate(prints) if (a ^ b).bit_count() <= 2) for a in prints]
+    first = {}
+    for g, r in zip(group, rows):
+        key = (r.doc_id is None, r.doc_id or 0)
+        first[g] = min(first.get(g, key), key)
+    found = Counter((r.doc_id is None, r.doc_id or 0) for r in kept.collect())
+    assert found == Counter(first.values())
+    assert found[(False, 0)] == 1 and (False, 1) not in found  # 1 is a copy of 0
+
+
+def test_rows_of_one_id_with_different_texts_are_told_apart(spark):
+    rows = [(7, "one text of its own"), (7, "one text of its own"), (7, "and quite another here"), (None, "no id"), (None, "no id")]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(set(rows))
 
 
 # decontamination
@@ -154,6 +169,8 @@ def test_leaks_are_cut_and_the_rest_stays(odd_documents, spark):
     assert cleaned.columns == odd_documents.columns
     before, after = Counter(texts_of(odd_documents)), Counter(texts_of(cleaned))
     assert list((before - after).elements()) == [(None, "no id at all")]
+    assert cleaned.schema == odd_documents.schema
+    assert {r.leaks for r in cleaned.collect()} == {"keep", None}  # a column of the documents, not the findings
     assert decontamination.remove_leaks(odd_documents, benchmark.limit(0)).count() == odd_documents.count()
 
 
@@ -188,7 +205,7 @@ def test_mix_meets_targets(spark):
 def test_copies_are_unbiased(spark):
     import pandas as pd
 
-    rows = pd.DataFrame({"doc_id": range(40), "source": "s", "size": [3, 9] * 20, "part": 0, "copies": 0.3, "chance": 0.3})
+    rows = pd.DataFrame({"doc_id": range(40), "row": 0, "source": "s", "size": [3, 9] * 20, "part": 0, "copies": 0.3, "chance": 0.3})
     total = sum(mixing.settle(rows.assign(part=k))["chance"].to_numpy() for k in range(400)) / 400
     assert abs(total - 0.3).max() < 0.12
     settled = mixing.settle(rows)
@@ -196,6 +213,17 @@ def test_copies_are_unbiased(spark):
     assert ((settled["chance"] > 0) & (settled["chance"] < 1)).sum() <= 1
 
 
+@pytest.mark.parametrize("id_", [None, 5])
+def test_every_row_counts_where_ids_do_not_tell(spark, id_):
+    rows = [(id_, "w " * (1 + i % 90), "a" if i % 3 else "b", i) for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int")
+    taken = mixing.take_mix(documents).collect()
+    target = {r.source: r.target for r in mixing.mix(documents).select("source", "target").distinct().collect()}
+    for source, words_wanted in target.items():
+        assert abs(sum(len(r.text) // 2 for r in taken if r.source == source) - words_wanted) < 90
+    assert max(Counter(r["_row"] for r in taken).values()) <= 2
+
+
 def test_mix_of_odd_and_no_rows(odd_documents):
     assert mixing.mix(odd_documents).count() == odd_documents.count()
     assert mixing.take_mix(odd_documents).columns == odd_documents.columns
@@ -222,14 +250,23 @@ def test_shards_are_gapless_and_grow_into_the_new_one(odd_documents, spark, monk
         assert (r["size"], r.text_crc32) == (len(text[r.doc_id].encode()) + 1, zlib.crc32(text[r.doc_id].encode()))
 
 
-def test_a_changed_weight_moves_rows_only_to_its_shard(spark):
-    keys = spark.range(3000)
+def test_a_changed_weight_moves_rows_only_in_its_region(spark):
+    keys = spark.range(6000)
     weights = [1.0] * 16
     heavier = weights[:5] + [3.0] + weights[6:]
     rows = keys.select(sharding.shard_of("id", 16, weights).alias("a"), sharding.shard_of("id", 16, heavier).alias("b")).collect()
     moved = [r for r in rows if r.a != r.b]
-    assert moved and all(r.b == 5 for r in moved)
-    assert sum(r.b == 5 for r in rows) == pytest.approx(3000 * 3 / 18, rel=0.2)
+    assert moved and all(r.b < 8 for r in moved)  # into or within the region of shards 0 to 7
+    assert all(r.b // 4 == 1 for r in moved if r.a < 8)  # within it, only towards the rack that grew
+    assert all(r.b == 5 for r in moved if r.a // 4 == 1)  # within that rack, only to the shard itself
+    counts = Counter(r.b for r in rows)
+    assert all(counts[s] == pytest.approx(6000 * w / 18, rel=0.25) for s, w in enumerate(heavier))
+
+
+def test_shards_without_weight_get_nothing(spark):
+    weights = [0.0] * 4 + [1.0, 0.0, 2.0, 0.0] + [0.0] * 7 + [1.0]
+    found = Counter(r[0] for r in spark.range(4000).select(sharding.shard_of("id", 16, weights)).collect())
+    assert set(found) == {4, 6, 15} and found[6] == pytest.approx(2000, rel=0.1)
 
 
 # repeated passages
