@@ -134,3 +134,13 @@ LEFT JOIN (SELECT a.alert_type, r.* FROM returns r JOIN alerts a USING (symbol,
 LEFT JOIN (SELECT horizon, count(*) AS n, avg(change) AS mean, avg((change > 0)::INT) AS up FROM returns GROUP BY 1) b
   ON b.horizon = h.horizon
 GROUP BY ALL"""
+
+
+SYMBOL_COMOVEMENT_SQL = f"""
+WITH changes AS (SELECT symbol, trade_dt, price_change_pct AS pct FROM ({PRICE_CHANGE_PCT_SQL}) WHERE price_change_pct IS NOT NULL),
+pairs AS (SELECT a.symbol, b.symbol AS other_symbol, count(*) AS n_days, round(corr(a.pct, b.pct), 6) AS correlation
+  FROM changes a JOIN changes b ON a.trade_dt = b.trade_dt AND a.symbol <> b.symbol
+  GROUP BY 1, 2 HAVING count(*) >= 10 AND max(a.pct) > min(a.pct) AND max(b.pct) > min(b.pct))
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, other_symbol) AS INTEGER) AS rank,
+       other_symbol, n_days, correlation
+FROM pairs QUALIFY rank <= 5"""

@@ -1,13 +1,13 @@
-"""Sketch-based summaries for large tables."""
+"""Summaries of large tables: sketches, heavy hitters and symbols that move together."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import sketches
+from barforge.operators import comovement, signals, sketches
 from barforge.plans.bronze_jobs import bronze
-from barforge.plans.gold_jobs import clean_silver
+from barforge.plans.gold_jobs import clean_silver, gold_rows
 from barforge.plans.storage import stage
 
 
@@ -30,3 +30,9 @@ def heavy_hitter_symbols(spark: SparkSession, root: str) -> DataFrame:
     counts = stage(sketches.symbol_counts(bronze(spark, root)))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return sketches.heavy_hitters(counts, int(total))
+
+
+def symbol_comovement(spark: SparkSession, root: str) -> DataFrame:
+    """The five symbols whose daily price changes follow each symbol's most closely,
+    for reports on how risks add up."""
+    return comovement.closest_symbols(signals.price_change(gold_rows(spark, root)))
