@@ -99,12 +99,12 @@ def bi_view(spark: SparkSession, root: str, table: str = "bi_view") -> DataFrame
 
 def _corrected(spark: SparkSession, root: str, job: str):
     run = workspace.new_run_dir(spark, job)
-    paths = layers.LayerPaths(run)
-    layers.build_silver(spark, bronze(spark, root), paths.silver)
-    layers.build_gold(spark, layers.read_silver(spark, paths.silver), paths.gold)
-    touched = layers.merge_into_silver(spark, paths.silver, read_input(spark, root, "restated_bars"))
+    paths, layout = layers.LayerPaths(run), layers.MERGED_LAYOUT
+    layers.build_silver(spark, bronze(spark, root), paths.silver, layout=layout)
+    layers.build_gold(spark, layers.read_silver(spark, paths.silver, layout), paths.gold)
+    touched = layers.merge_into_silver(spark, paths.silver, read_input(spark, root, "restated_bars"), layout)
     touched.write.mode("overwrite").parquet(paths.touched)
-    corrected = layers.correct_gold(spark, paths.silver, paths.gold, touched)
+    corrected = layers.correct_gold(spark, paths.silver, paths.gold, touched, layout)
     return run, paths, touched, corrected
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.plans import silver_jobs
+from barforge.plans import gold_jobs, silver_jobs
 from barforge.schemas import RESTATED_BARS, TABLES
 
 SYMBOLS = 40
@@ -28,7 +28,7 @@ def many_symbols(spark):
     return root
 
 
-@pytest.mark.parametrize("job", [silver_jobs.silver_merge, silver_jobs.silver_rebuild_replay])
+@pytest.mark.parametrize("job", [silver_jobs.silver_merge, silver_jobs.silver_rebuild_replay, gold_jobs.gold_late_correction])
 def test_folders_of_merged_silver_do_not_grow_with_symbols(spark, many_symbols, job):
     before = set(glob.glob(f"{workspace.shared_root(spark)}/barforge/{job.__name__}/*"))
     assert job(spark, many_symbols).count() == SYMBOLS
