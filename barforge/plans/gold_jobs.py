@@ -141,13 +141,13 @@ def bi_view_refresh(spark: SparkSession, root: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "bi_view_refresh")
     db = workspace.new_database(spark)
     table, path = f"{db}.bi_view", f"{run}/bi_view"
-    paths = layers.LayerPaths(run)
-    layers.build_silver(spark, bronze(spark, root), paths.silver)
-    before = layers.build_gold(spark, layers.read_silver(spark, paths.silver), paths.gold)
+    paths, layout = layers.LayerPaths(run), layers.MERGED_LAYOUT
+    layers.build_silver(spark, bronze(spark, root), paths.silver, layout=layout)
+    before = layers.build_gold(spark, layers.read_silver(spark, paths.silver, layout), paths.gold)
     old_bi = layers.save_bi_table(before, table, path)
-    touched = layers.merge_into_silver(spark, paths.silver, read_input(spark, root, "restated_bars"))
+    touched = layers.merge_into_silver(spark, paths.silver, read_input(spark, root, "restated_bars"), layout)
     touched.write.mode("overwrite").parquet(paths.touched)
-    corrected = layers.correct_gold(spark, paths.silver, paths.gold, touched)
+    corrected = layers.correct_gold(spark, paths.silver, paths.gold, touched, layout)
     return layers.refresh_bi(spark, corrected, old_bi, touched, table, path)
 
 

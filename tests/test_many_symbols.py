@@ -28,7 +28,7 @@ def many_symbols(spark):
     return root
 
 
-@pytest.mark.parametrize("job", [silver_jobs.silver_merge, silver_jobs.silver_rebuild_replay, gold_jobs.gold_late_correction])
+@pytest.mark.parametrize("job", [silver_jobs.silver_merge, silver_jobs.silver_rebuild_replay, gold_jobs.gold_late_correction, gold_jobs.bi_view_refresh])
 def test_folders_of_merged_silver_do_not_grow_with_symbols(spark, many_symbols, job):
     before = set(glob.glob(f"{workspace.shared_root(spark)}/barforge/{job.__name__}/*"))
     assert job(spark, many_symbols).count() == SYMBOLS
