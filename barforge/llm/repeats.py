@@ -89,7 +89,8 @@ def _give_back() -> None:
 
 
 #: Places are packed: ``docs`` numbers the documents of a batch, ``counts`` says how many places each has.
-PACKED = ("places", "docs", "ids", "hashes", "counts")
+#: Their ``ids`` and ``hashes`` are in one row a batch, or each range would get them again.
+PACKED = ("places", "docs", "counts", "ids", "hashes")
 NAMED = "range int, width int, names binary, batch long, " + ", ".join(f"{c} binary" for c in PACKED)
 FOUND = "batch long, " + ", ".join(f"{c} binary" for c in PACKED)
 
@@ -105,11 +106,16 @@ def _from_bytes(places: bytes) -> np.ndarray:
     return np.cumsum(steps, dtype=np.int32)
 
 
-def _packed(places: np.ndarray, docs: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> dict[str, bytes]:
-    """Places of sorted ``docs``; ``ids`` and ``hashes`` are looked up by document."""
+def _packed(places: np.ndarray, docs: np.ndarray) -> dict[str, bytes]:
+    """Places of sorted ``docs``."""
     of, counts = np.unique(docs, return_counts=True)
-    parts = (_by_byte(places), of.astype("<i4"), ids[of], hashes[of], counts.astype("<i4"))
-    return {name: part.tobytes() for name, part in zip(PACKED, parts)}
+    return {name: _by_byte(part).tobytes() for name, part in zip(PACKED, (places, of, np.cumsum(counts)))}
+
+
+def _unpacked(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The places, and the document of each."""
+    counts = np.diff(_from_bytes(row["counts"]), prepend=0)
+    return _from_bytes(row["places"]), np.repeat(_from_bytes(row["docs"]), counts)
 
 
 def _pack(width: int, ranges: int, start_of: Callable, length: int, opened: Callable[[bytes], bytes]):
@@ -131,8 +137,11 @@ def _pack(width: int, ranges: int, start_of: Callable, length: int, opened: Call
 
         def add(range_: int, names: np.ndarray, at: np.ndarray) -> None:
             row = {"range": range_, "width": width, "names": names.astype(f"<u{width}").tobytes(), "batch": batch}
-            rows.append(row | _packed(place[at], doc[at], ids, hashes))
+            rows.append(row | _packed(place[at], doc[at]))
 
+        of = np.unique(doc)
+        whose = {"docs": _by_byte(of).tobytes(), "ids": ids[of].tobytes(), "hashes": hashes[of].tobytes()}
+        rows.append({"range": batch % ranges, "width": width, "names": b"", "batch": batch} | whose)
         known = np.flatnonzero(count[which] > 1)
         if len(known):
             add(batch % ranges, name[:0], known)
@@ -176,17 +185,16 @@ def _match(table: pa.Table) -> pa.Table:
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
     found, at = [], 0
     for r in rows:
-        places, counts = _from_bytes(r["places"]), np.frombuffer(r["counts"], "<i4")
+        if r["ids"]:
+            found.append({c: r[c] for c in ("batch", *PACKED)})
+            continue
+        places, docs = _unpacked(r)
         mask = np.ones(len(places), dtype=bool)  # without names: repeats known before
         if r["names"]:
             mask = repeated[at : at + len(places)]
             at += len(places)
         if mask.any():
-            ids, hashes, docs = (np.frombuffer(r[c], t) for c, t in (("ids", "<i8"), ("hashes", "<i8"), ("docs", "<i4")))
-            which = np.repeat(np.arange(len(docs)), counts)[mask]
-            row = _packed(places[mask], which, ids, hashes)
-            row["docs"] = docs[np.unique(which)].tobytes()
-            found.append({"batch": r["batch"]} | row)
+            found.append({"batch": r["batch"]} | _packed(places[mask], docs[mask]))
     return pa.Table.from_pylist(found, schema=pa.schema([("batch", pa.int64())] + [(c, pa.binary()) for c in PACKED]))
 
 
@@ -194,13 +202,16 @@ def _gather(table: pa.Table) -> pa.Table:
     """Put the places of each document of a batch together again."""
     _give_back()
     rows = table.to_pylist()
-    every = lambda name, kind: np.concatenate([np.frombuffer(r[name], kind) for r in rows])
-    docs, ids, hashes, counts = (every(c, t) for c, t in (("docs", "<i4"), ("ids", "<i8"), ("hashes", "<i8"), ("counts", "<i4")))
-    places, of = np.concatenate([_from_bytes(r["places"]) for r in rows]), np.repeat(docs, counts)
+    named = [r for r in rows if r["ids"]]
+    docs, first = np.unique(np.concatenate([_from_bytes(r["docs"]) for r in named]), return_index=True)
+    ids, hashes = (np.concatenate([np.frombuffer(r[c], "<i8") for r in named])[first] for c in ("ids", "hashes"))
+    found = [_unpacked(r) for r in rows if not r["ids"]] or [(docs[:0], docs[:0])]
+    places, of = map(np.concatenate, zip(*found))
     order = np.lexsort((places, of))
-    which, first = np.unique(docs, return_index=True)
-    parts = np.split(places[order], np.searchsorted(of[order], which[1:]))
-    return pa.table({"id": ids[first], "hash": hashes[first], "places": pa.array([_by_byte(x).tobytes() for x in parts], pa.binary())})
+    which, start = np.unique(of[order], return_index=True)
+    parts = np.split(places[order], start[1:]) if len(which) else []
+    at = np.searchsorted(docs, which)
+    return pa.table({"id": ids[at], "hash": hashes[at], "places": pa.array([_by_byte(x).tobytes() for x in parts], pa.binary())})
 
 
 for _f in (_match, _gather):

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -307,6 +308,16 @@ def test_repeats_match_a_plain_count(spark, monkeypatch, per_range):
     )
 
 
+def test_ranges_of_names_do_not_multiply_ids():
+    rng = np.random.default_rng(1)
+    texts = [rng.integers(0, 256, 3_000, dtype=np.uint8).tobytes() for _ in range(10)]
+    batch = pa.RecordBatch.from_pydict({"id": list(range(10)), "hash": list(range(10)), "text": texts})
+    pack = repeats._pack(4, 500, lambda t, *_: repeats.sampled_starts(len(t), 268), 268, bytes)
+    rows = [r for out in pack([batch]) for r in out.to_pylist()]
+    assert len({r["range"] for r in rows}) > 400
+    assert sum(len(r["ids"] or b"") for r in rows) == 8 * len(texts)
+
+
 def test_repeats_of_odd_and_no_rows(odd_documents):
     cleaned = repeats.remove_repeats(odd_documents)
     assert cleaned.columns == odd_documents.columns and cleaned.count() == odd_documents.count()
