@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import clean, gold, quality, signals
 from barforge.plans import layers
-from barforge.plans.storage import exists, prune_to, rewrite_partitions, stage, write_partitioned
+from barforge.plans.storage import exists, rewrite_partitions, stage, write_partitioned
 from barforge.schemas import GOLD_COLUMNS, GOLD_PARTITIONS
 
 
@@ -97,29 +97,31 @@ LAGS = "symbol string, trade_dt date, max_lag_seconds bigint, n_over_sla bigint"
 
 
 def read_ingest_lag(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(LAGS).parquet(path).select(*[c.split()[0] for c in LAGS.split(", ")])
+    """One row per symbol-day, from the figures of all micro-batches."""
+    figures = spark.read.schema(LAGS).parquet(path)
+    return figures.groupBy("symbol", "trade_dt").agg(
+        F.max("max_lag_seconds").alias("max_lag_seconds"), F.sum("n_over_sla").alias("n_over_sla")
+    )
 
 
-def ingest_lag_state(
+def track_ingest_lag(
     bars: DataFrame, out_path: str, checkpoint: str, sla_seconds: int = 86400, zone: str = "America/New_York"
 ) -> None:
-    """Per symbol-day delay from bar time to fetch time, kept as streaming state
-    (one row per symbol-day). Each micro-batch rewrites only the days it changed; it
-    writes whole figures, so repeating it changes nothing."""
+    """Per symbol-day delay from bar time to fetch time. Each micro-batch writes the
+    figures of its own bars under its own folder, so that repeating it replaces them;
+    nothing is kept as state and no earlier figure is written again."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = stage(batch)
-        if not exists(spark, out_path):
-            write_partitioned(changed, out_path, ["trade_dt"])
-            return
-        days = changed.select("trade_dt").distinct()
-        stored = prune_to(read_ingest_lag(spark, out_path), days, ["trade_dt"])
-        kept = stored.join(changed, ["symbol", "trade_dt"], "left_anti")
-        rewrite_partitions(stage(kept.unionByName(changed)), days, out_path, ["trade_dt"])
-
-    agg = quality.ingest_lag(bars, sla_seconds, zone)
-    q = agg.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+        (
+            quality.ingest_lag(batch, sla_seconds, zone)
+            .withColumn("run_batch", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_batch")
+            .parquet(out_path)
+        )
+
+    q = bars.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     q = q.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:

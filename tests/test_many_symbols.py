@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barforge import workspace
 from barforge.plans import gold_jobs, silver_jobs
 from barforge.schemas import RESTATED_BARS, TABLES
+from barforge.streaming import upserts
 
 SYMBOLS = 40
 
@@ -34,3 +35,21 @@ def test_folders_of_merged_silver_do_not_grow_with_symbols(spark, many_symbols,
     assert job(spark, many_symbols).count() == SYMBOLS
     (run,) = set(glob.glob(f"{workspace.shared_root(spark)}/barforge/{job.__name__}/*")) - before
     assert 1 <= len(glob.glob(f"{run}/silver/*/*/")) <= 8
+
+
+def _late_bars(spark, root):
+    return spark.read.schema(RESTATED_BARS).parquet(f"{root}/restated_bars.parquet").withColumn("trade_dt", F.to_date("trade_timestamp"))
+
+
+def test_delays_of_several_micro_batches_add_up_without_state(spark, many_symbols):
+    run = workspace.new_run_dir(spark, "many_delays")
+    bars = _late_bars(spark, many_symbols)
+    for extra in (0, 1_000_000, 10):
+        bars.withColumn("batch_id", F.col("batch_id") + extra).coalesce(1).write.mode("append").parquet(f"{run}/bars")
+        stream = spark.readStream.schema(bars.schema).parquet(f"{run}/bars")
+        upserts.track_ingest_lag(stream, f"{run}/lag", f"{run}/checkpoint")
+    rows = upserts.read_ingest_lag(spark, f"{run}/lag").collect()
+    assert len(rows) == SYMBOLS
+    # 10:00 in New York is 1712066400; only the second delay is over a day
+    assert {(r.max_lag_seconds, r.n_over_sla) for r in rows} == {(1712152000 + 1_000_000 - 1712066400, 1)}
+    assert not glob.glob(f"{run}/checkpoint/state/*")
