@@ -1,13 +1,14 @@
 """Jobs over many symbols: files and micro-batches follow the amount of data."""
 
 import glob
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.plans import gold_jobs, silver_jobs
+from barforge.plans import gold_jobs, silver_jobs, storage
 from barforge.schemas import RESTATED_BARS, TABLES
 from barforge.streaming import upserts
 
@@ -41,6 +42,17 @@ def _late_bars(spark, root):
     return spark.read.schema(RESTATED_BARS).parquet(f"{root}/restated_bars.parquet").withColumn("trade_dt", F.to_date("trade_timestamp"))
 
 
+def test_files_follow_days_and_are_opened_by_several_tasks(spark, many_symbols):
+    bars = _late_bars(spark, many_symbols).coalesce(1)
+    run = workspace.new_run_dir(spark, "many_files")
+    storage.write_partitioned(bars, f"{run}/symbols", ["symbol", "trade_dt"])
+    files = glob.glob(f"{run}/symbols/*/*/*.parquet")
+    assert len(files) == SYMBOLS
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 2
+    storage.write_partitioned(bars, f"{run}/days", ["trade_dt"])
+    assert len(glob.glob(f"{run}/days/*/*.parquet")) == 1
+
+
 def test_delays_of_several_micro_batches_add_up_without_state(spark, many_symbols):
     run = workspace.new_run_dir(spark, "many_delays")
     bars = _late_bars(spark, many_symbols)
