@@ -40,29 +40,38 @@ def upsert_bars(
     return touched
 
 
+#: Folders of the alerts table, each of a group of symbols.
+ALERT_GROUPS = 8
 ALERTS = "symbol string, trade_dt date, volume bigint, base_volume double, spike_pct double, alert boolean"
 
 
 def read_volume_alerts(spark: SparkSession, path: str) -> DataFrame:
-    """The alerts table; its symbols are partition values and must stay text. The
-    row without a day that marks an emptied symbol is left out."""
+    """The alerts table; the row without a day that marks an emptied group is left out."""
     columns = [c.split()[0] for c in ALERTS.split(", ")]
-    return spark.read.schema(ALERTS).parquet(path).select(*columns).filter("trade_dt is not null")
+    return _stored_alerts(spark, path).select(*columns)
+
+
+def _stored_alerts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"{ALERTS}, symbol_group int").parquet(path).filter("trade_dt is not null")
+
+
+def _with_group(df: DataFrame) -> DataFrame:
+    return df.withColumn("symbol_group", F.pmod(F.xxhash64("symbol"), F.lit(ALERT_GROUPS)).cast("int"))
 
 
 def refresh_volume_alerts(spark: SparkSession, gold_path: str, touched: DataFrame, alerts_path: str) -> None:
-    """Recompute volume-spike rows for every symbol with a touched day (later
-    days' baselines include it) and replace those symbols' partitions."""
-    symbols = touched.select("symbol").distinct()
-    daily = layers.read_gold(spark, gold_path).join(symbols, "symbol", "left_semi")
+    """Recompute volume-spike rows for every group of symbols with a touched day (later
+    days' baselines include it) and replace those groups' partitions."""
+    groups = _with_group(touched).select("symbol_group").distinct()
+    daily = _with_group(layers.read_gold(spark, gold_path)).join(groups, "symbol_group", "left_semi")
     fresh = signals.volume_spike(daily).select(
         "symbol", "trade_dt", "volume", "base_volume", "spike_pct", "alert"
     )
-    staged = stage(fresh)
+    staged = stage(_with_group(fresh))
     if not exists(spark, alerts_path):
-        write_partitioned(staged, alerts_path, ["symbol"])
+        write_partitioned(staged, alerts_path, ["symbol_group"])
         return
-    rewrite_partitions(staged, symbols, alerts_path, ["symbol"], stored=read_volume_alerts(spark, alerts_path))
+    rewrite_partitions(staged, groups, alerts_path, ["symbol_group"], stored=_stored_alerts(spark, alerts_path))
 
 
 def run_upserts(

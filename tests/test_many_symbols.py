@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barforge import workspace
-from barforge.plans import gold_jobs, silver_jobs, storage
+from barforge.plans import gold_jobs, layers, silver_jobs, storage
 from barforge.schemas import RESTATED_BARS, TABLES
 from barforge.streaming import upserts
 
@@ -53,6 +53,20 @@ def test_files_follow_days_and_are_opened_by_several_tasks(spark, many_symbols):
     assert len(glob.glob(f"{run}/days/*/*.parquet")) == 1
 
 
+def test_folders_of_alerts_do_not_grow_with_symbols(spark, many_symbols):
+    run = workspace.new_run_dir(spark, "many_alerts")
+    silver, gold, alerts = f"{run}/silver", f"{run}/gold", f"{run}/alerts"
+    bars = _late_bars(spark, many_symbols)
+    later = bars.filter("symbol = 'S1'").withColumn("trade_timestamp", F.expr("trade_timestamp + INTERVAL 1 DAY")).withColumn("volume", F.col("volume") * 2)
+    for part in (bars, later):
+        touched = upserts.upsert_bars(spark, part, silver, gold, layers.MERGED_LAYOUT)
+        upserts.refresh_volume_alerts(spark, gold, touched, alerts)
+    assert len(glob.glob(f"{alerts}/*/")) <= 8
+    rows = upserts.read_volume_alerts(spark, alerts).collect()
+    assert len(rows) == SYMBOLS + 1
+    assert [(r.symbol, r.spike_pct) for r in rows if r.alert] == [("S1", 100.0)]
+
+
 def test_delays_of_several_micro_batches_add_up_without_state(spark, many_symbols):
     run = workspace.new_run_dir(spark, "many_delays")
     bars = _late_bars(spark, many_symbols)
