@@ -62,7 +62,7 @@ def raw_clean_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Land the payloads, then clean the raw zone into a Parquet folder."""
     run = workspace.new_run_dir(spark, "raw_clean")
     zone = f"{run}/raw"
-    raw_zone.land(payloads(spark, root), zone)
+    raw_zone.land(payloads(spark, root), zone, symbol_folders=False)
     clean_zone(spark, zone, f"{run}/cleaned", f"{run}/quarantine")
     return read_cleaned(spark, f"{run}/cleaned")
 
@@ -115,9 +115,9 @@ def raw_clean_incremental(spark: SparkSession, root: str) -> DataFrame:
     run = workspace.new_run_dir(spark, "raw_clean_incremental")
     zone, cleaned, rejected, ckpt = f"{run}/raw", f"{run}/cleaned", f"{run}/quarantine", f"{run}/checkpoint"
     all_payloads = payloads(spark, root)
-    raw_zone.land(all_payloads.filter(F.col("fetched_at") <= INCREMENTAL_CUTOFF), zone)
+    raw_zone.land(all_payloads.filter(F.col("fetched_at") <= INCREMENTAL_CUTOFF), zone, symbol_folders=False)
     clean_new_objects(spark, zone, cleaned, rejected, ckpt)
-    raw_zone.land(all_payloads.filter(F.col("fetched_at") > INCREMENTAL_CUTOFF), zone)
+    raw_zone.land(all_payloads.filter(F.col("fetched_at") > INCREMENTAL_CUTOFF), zone, symbol_folders=False)
     clean_new_objects(spark, zone, cleaned, rejected, ckpt)
     return read_cleaned(spark, cleaned)
 
@@ -127,7 +127,7 @@ def null_field_drop(spark: SparkSession, root: str) -> DataFrame:
     the columns that are null in every row and write the cleaned zone; returns it
     read back."""
     run = workspace.new_run_dir(spark, "null_field_drop")
-    raw_zone.land(payloads(spark, root), f"{run}/raw")
+    raw_zone.land(payloads(spark, root), f"{run}/raw", symbol_folders=False)
     fields = normalize.payload_fields(raw_zone.read_landed(spark, f"{run}/raw"))
     clean.drop_null_fields(stage(fields)).write.mode("append").parquet(f"{run}/cleaned")
     return spark.read.parquet(f"{run}/cleaned")
