@@ -162,3 +162,13 @@ def test_landing_stopped_before_its_manifest_is_ingested_once(spark, monkeypatch
     wanted = sorted(r[0] for r in p.filter("payload is not null").select("object_key").collect())
     assert sorted(r[0] for r in spark.read.parquet(paths.table("parsed")).select("object_key").collect()) == wanted
     assert sorted(r[0] for r in raw_zone.read_landed(spark, zone).select("object_key").collect()) == wanted
+
+
+def test_a_streamed_day_of_bronze_is_one_file(spark):
+    run = workspace.new_run_dir(spark, "test_day_files")
+    zone, paths = f"{run}/raw", ingest.StreamPaths(f"{run}/out")
+    raw_zone.land(read_input(spark, data_dir("sf0.001"), "quote_payloads"), zone, symbol_folders=False)
+    ingest.ingest(spark, zone, paths)
+    bronze = spark.read.parquet(paths.table("bronze")).select("partition", F.input_file_name().alias("file"))
+    files = bronze.distinct().groupBy("partition").count().collect()
+    assert len(files) > 1 and {r["count"] for r in files} == {1}
