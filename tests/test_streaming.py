@@ -172,3 +172,37 @@ def test_a_streamed_day_of_bronze_is_one_file(spark):
     bronze = spark.read.parquet(paths.table("bronze")).select("partition", F.input_file_name().alias("file"))
     files = bronze.distinct().groupBy("partition").count().collect()
     assert len(files) > 1 and {r["count"] for r in files} == {1}
+
+
+def test_buckets_of_a_week_share_their_state(spark):
+    """Bars made up for this test: half an hour of two symbols, closed by a poll 62 days later."""
+    from barforge.schemas import BRONZE
+    from barforge.streaming import bars as stream_bars
+
+    run = workspace.new_run_dir(spark, "test_week_state")
+    names = [c for c in BRONZE.names if c not in ("batch_id", "symbol", "trade_timestamp")]
+    source = spark.range(60).select(
+        F.lit(1_713_200_000).cast("long").alias("batch_id"),
+        F.when(F.col("id") < 30, "AAA").otherwise("BBB").alias("symbol"),
+        F.timestamp_seconds(1_713_187_800 + F.col("id") % 30 * 60).cast("timestamp_ntz").alias("trade_timestamp"),
+        *[F.col("id").cast(BRONZE[c].dataType).alias(c) if c != "partition" else F.lit(None).cast(BRONZE[c].dataType).alias(c) for c in names],
+    )
+    later = source.filter("id = 0").withColumn("batch_id", F.col("batch_id") + 62 * 86_400).withColumn("symbol", F.lit("CCC"))
+    states = []
+    for part in (source, later):
+        part.write.mode("append").parquet(f"{run}/bars")
+        stream = spark.readStream.schema(source.schema).parquet(f"{run}/bars")
+        query = (
+            stream_bars.resample_closed(stream)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{run}/checkpoint")
+            .trigger(availableNow=True)
+            .start(f"{run}/out")
+        )
+        query.awaitTermination()
+        states.append(max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]))
+    assert states[0] == 2
+    out = spark.read.parquet(f"{run}/out").orderBy("symbol", "trade_timestamp").collect()
+    assert [(r.symbol, r.open, r.close, r.volume, r.n_bars, r.revision) for r in out] == [
+        (symbol, first, first + 4, 5 * first + 10, 5, 1) for symbol, start in (("AAA", 0), ("BBB", 30)) for first in range(start, start + 30, 5)
+    ]
