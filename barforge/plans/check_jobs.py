@@ -112,7 +112,7 @@ def dq_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    return layers.silver_checks(clean.silver_rows(bronze(spark, root)))
+    return layers.silver_checks(clean.silver_rows(layers.by_bar_key(bronze(spark, root))))
 
 
 def watchlist_freshness(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Plan shape: pruning reaches the scan, no Python in the hot path, one
 exchange for all window measures."""
 
-from barforge.plans import bronze_jobs, gold_jobs
+from barforge.plans import bronze_jobs, check_jobs, gold_jobs, layers
 from compare import data_dir
 
 
@@ -32,3 +32,12 @@ def test_window_measures_share_one_shuffle_by_symbol(spark):
     text = _plan(frame)
     assert len(re.findall(r"hashpartitioning\(symbol#\d+, \d+\)", text)) == 1
     assert len(re.findall(r"hashpartitioning\(symbol#\d+, trade_timestamp#\d+, \d+\)", text)) == 1
+
+
+def test_silver_checks_group_keys_in_a_given_number_of_tasks(spark):
+    """Adaptive execution may not join the tasks that hold the groups of bar keys."""
+    stored = spark.read.parquet(f"{data_dir('sf0.001')}/trade_bronze.parquet")
+    staged = layers.silver_checks(stored.withColumnRenamed("partition", "trade_dt"))
+    for checks in (staged, check_jobs.silver_check_suite(spark, data_dir("sf0.001"))):
+        shuffles = [line for line in _plan(checks).splitlines() if "hashpartitioning" in line]
+        assert len(shuffles) == 1 and "REPARTITION_BY_NUM" in shuffles[0]
